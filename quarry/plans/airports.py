@@ -55,3 +55,11 @@ def airport_country_counts(spark: SparkSession, tables_dir: str,
         F.col("fields")[0].cast("bigint").alias("airport_no"))
     return valid.groupBy("country").agg(F.count(F.lit(1)).alias("n_lines"),
                                         F.count_distinct("airport_no").alias("n_airports"))
+
+
+# Reference SQL (DuckDB) of the naive field split.
+
+AIRPORT_FIELDS_SQL = """
+SELECT line_id, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS field_index, unnest(f) AS field
+FROM (SELECT line_id, string_split(replace(value, '"', ''), ',') AS f FROM airport_lines)
+"""

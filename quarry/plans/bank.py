@@ -11,6 +11,7 @@ from quarry.functions.text import normalise
 from quarry.operators import approx, ordered, profile, relational
 from quarry.operators.sampling import split_label
 from quarry.plans.report import note, preview
+from quarry.plans.sql_parts import describe_sql, unit_hash_sql
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import load_table
 
@@ -132,3 +133,82 @@ def bank_profile_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 def bank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the stored calls and keep the model columns (see ``profile_calls``)."""
     return profile_calls(_calls(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+    f"count(*) FILTER (WHERE {name} IS NULL) AS null_count FROM bank_calls"
+    for i, (name, kind) in enumerate([
+        ("call_id", "bigint"), ("age", "int"), ("job", "string"), ("marital", "string"),
+        ("education", "string"), ("has_default", "string"), ("balance", "int"),
+        ("housing", "string"), ("loan", "string"), ("contact", "string"), ("day", "int"),
+        ("month", "string"), ("duration", "int"), ("campaign", "int"), ("pdays", "int"),
+        ("previous", "int"), ("poutcome", "string"), ("deposit", "string"),
+        ("called_at", "timestamp")]))
+
+DESCRIBE_NUMERIC_SQL = describe_sql("bank_calls", INTEGER_COLUMNS)
+
+COLUMN_HISTOGRAMS_SQL = """
+WITH b AS ({bounds}),
+v AS ({values}),
+grid AS (SELECT column_name, lo, hi, unnest(range(10)) AS bin FROM b WHERE lo IS NOT NULL),
+cnt AS (SELECT v.column_name,
+               CASE WHEN hi = lo THEN 0 ELSE least((10 * (x - lo)) // (hi - lo), 9) END AS bin,
+               count(*) AS n
+        FROM v JOIN b USING (column_name) GROUP BY 1, 2)
+SELECT grid.column_name, CAST(grid.bin AS INTEGER) AS bin,
+       CAST(lo AS DOUBLE) + grid.bin * (CAST(hi - lo AS DOUBLE) / 10.0) AS bin_lo,
+       CAST(lo AS DOUBLE) + (grid.bin + 1) * (CAST(hi - lo AS DOUBLE) / 10.0) AS bin_hi,
+       coalesce(n, 0) AS n
+FROM grid LEFT JOIN cnt ON grid.column_name = cnt.column_name AND grid.bin = cnt.bin
+""".format(
+    bounds=" UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST(min({c}) AS BIGINT) AS lo, "
+                              f"CAST(max({c}) AS BIGINT) AS hi FROM bank_calls"
+                              for c in HISTOGRAM_COLUMNS),
+    values=" UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS BIGINT) AS x "
+                              f"FROM bank_calls WHERE {c} IS NOT NULL" for c in HISTOGRAM_COLUMNS))
+
+BALANCE_HISTOGRAM_BY_DEPOSIT_SQL = """
+WITH c AS (SELECT DISTINCT call_id, CAST(balance AS BIGINT) AS balance, deposit FROM bank_calls
+           WHERE balance IS NOT NULL),
+b AS (SELECT min(balance) AS lo, max(balance) AS hi FROM c)
+SELECT lower(trim(deposit)) AS deposit,
+       CAST(CASE WHEN hi = lo THEN 0 ELSE least((10 * (balance - lo)) // (hi - lo), 9) END AS INTEGER) AS bin,
+       count(*) AS n
+FROM c, b GROUP BY 1, 2
+"""
+
+DEPOSIT_RATE_BY_JOB_SQL = """
+WITH c AS (SELECT DISTINCT call_id, job, deposit FROM bank_calls)
+SELECT lower(trim(job)) AS job, count(*) AS n_calls,
+       count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') AS n_yes,
+       count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') / count(*) AS yes_rate
+FROM c GROUP BY 1
+"""
+
+DEPOSIT_AUC_SQL = """
+WITH s AS (SELECT CAST(duration AS DOUBLE) AS score,
+                  count(*) FILTER (WHERE deposit = 'yes') AS pos,
+                  count(*) FILTER (WHERE deposit IS DISTINCT FROM 'yes') AS neg
+           FROM bank_calls WHERE duration IS NOT NULL GROUP BY 1),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING
+                                               AND 1 PRECEDING), 0) AS below FROM s)
+SELECT CAST(coalesce(sum(pos), 0) AS BIGINT) AS n_pos, CAST(coalesce(sum(neg), 0) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM r
+"""
+
+SPLIT_ROWS_SQL = """
+SELECT DISTINCT call_id, CASE WHEN {u} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM bank_calls
+""".format(u=unit_hash_sql("42", "call_id"))
+
+CACHED_MULTI_AGGREGATE_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT call_id) AS n_calls,
+       count(*) FILTER (WHERE deposit = 'yes') AS n_yes,
+       CAST(sum(duration) AS BIGINT) AS total_duration, max(campaign) AS max_campaign
+FROM bank_calls
+"""

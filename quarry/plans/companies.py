@@ -14,6 +14,7 @@ from quarry.functions.hashing import unit_hash
 from quarry.models import evaluation, features, regression
 from quarry.operators import profile, sampling
 from quarry.plans.report import note
+from quarry.plans.sql_parts import unit_hash_sql
 from quarry.sources.tables import load_table
 
 REG_PARAM = 0.3
@@ -100,3 +101,46 @@ def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.8,
                 seed: str = "42") -> DataFrame:
     """A reproducible sample: rows with u(seed, entry_id) < fraction, all columns."""
     return sampling.sample_by_key(_companies(spark, tables_dir), "entry_id", fraction, seed)
+
+
+# Reference SQL (DuckDB) of the line-based jobs: the closed-form elastic-net line.
+
+_LINE = """
+d AS (SELECT *, {u} AS u FROM companies WHERE employees IS NOT NULL),
+t AS (SELECT avg(rank) AS mx, avg(employees) AS my, stddev_pop(rank) AS sx,
+             stddev_pop(employees) AS sy, covar_pop(rank, employees) AS cxy FROM d WHERE u < 0.7),
+m AS (SELECT CASE WHEN sx > 0 AND sy > 0
+                  THEN sign(cxy / sx) * greatest(abs(cxy / sx) - {t}, 0) / (sx * (1 + {l2} / sy))
+                  ELSE 0 END AS slope, mx, my FROM t),
+line AS (SELECT slope, my - slope * mx AS intercept FROM m)
+""".format(u=unit_hash_sql("42", "entry_id"), t=REG_PARAM * ELASTIC_NET_PARAM,
+           l2=REG_PARAM * (1 - ELASTIC_NET_PARAM))
+
+_METRICS = """
+SELECT count(*) AS n, sqrt(avg(r * r)) AS rmse, avg(abs(r)) AS mae,
+       CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum(r * r) / (var_pop(y) * count(*)) END AS r2
+FROM (SELECT employees AS y, employees - (intercept + slope * rank) AS r FROM d, line WHERE {where})
+"""
+
+COMPANY_REGRESSION_SQL = "WITH " + _LINE + """
+SELECT 'rank' AS term, slope AS value FROM line
+UNION ALL SELECT 'intercept' AS term, intercept AS value FROM line
+"""
+
+COMPANY_PREDICTIONS_SQL = "WITH " + _LINE + """
+SELECT entry_id, rank, employees, intercept + slope * rank AS prediction FROM d, line WHERE u >= 0.7
+"""
+
+COMPANY_TRAIN_SUMMARY_SQL = "WITH " + _LINE + _METRICS.format(where="u < 0.7")
+
+COMPANY_TEST_METRICS_SQL = "WITH " + _LINE + _METRICS.format(where="u >= 0.7")
+
+COMPANY_SECTOR_SUMMARY_SQL = """
+SELECT year, sector, count(*) AS n_entries, sum(revenue_musd) AS total_revenue_musd,
+       sum(profit_musd) AS total_profit_musd, avg(employees) AS avg_employees
+FROM companies GROUP BY year, sector
+"""
+
+SAMPLE_ROWS_SQL = """
+SELECT * FROM companies WHERE {u} < 0.8
+""".format(u=unit_hash_sql("42", "entry_id"))

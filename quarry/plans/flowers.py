@@ -17,6 +17,7 @@ from quarry.functions.text import normalise
 from quarry.models import classification as clf
 from quarry.models import evaluation, features
 from quarry.operators import profile, relational
+from quarry.plans.sql_parts import unit_hash_sql
 from quarry.sources.tables import load_table
 
 MEASURES = ["sep_len", "sep_wid", "pet_len", "pet_wid"]
@@ -114,3 +115,54 @@ def flower_species_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised species and measurement: n, mean, sample stddev, min, max."""
     flowers = relational.dedupe_by_key(_flowers(spark, tables_dir), ["sample_id"])
     return profile.grouped_stats(flowers, [normalise("species").alias("species")], MEASURES)
+
+
+# Reference SQL (DuckDB): label index, species summary and the naive Bayes model in closed form.
+
+FLOWER_LABEL_INDEX_SQL = """
+SELECT species, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, species) - 1 AS INTEGER) AS label_index
+FROM flowers GROUP BY species
+"""
+
+FLOWER_SPECIES_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flowers)
+{parts}
+""".format(parts="\nUNION ALL\n".join(
+    f"SELECT lower(trim(species)) AS species, '{m}' AS measurement, count({m}) AS n, avg({m}) AS mean, "
+    f"stddev_samp({m}) AS stddev, min({m}) AS min_value, max({m}) AS max_value FROM f GROUP BY 1"
+    for m in MEASURES))
+
+_BAYES_SCORES = """
+WITH d AS (SELECT *, {u} AS u FROM (SELECT DISTINCT * FROM flowers)
+           WHERE sep_len IS NOT NULL AND sep_wid IS NOT NULL AND pet_len IS NOT NULL
+             AND pet_wid IS NOT NULL),
+lab AS (SELECT species, count(*) AS n_c, sum(sep_len) AS s1, sum(sep_wid) AS s2, sum(pet_len) AS s3,
+               sum(pet_wid) AS s4 FROM d WHERE u < 0.6 GROUP BY species),
+idx AS (SELECT *, row_number() OVER (ORDER BY n_c DESC, species) - 1 AS class_index FROM lab),
+tot AS (SELECT sum(n_c) AS n_all, count(*) AS n_classes FROM lab),
+mdl AS (SELECT class_index, species, ln((n_c + 1) / (n_all + n_classes)) AS prior,
+               ln((s1 + 1) / (s1 + s2 + s3 + s4 + 4)) AS w1, ln((s2 + 1) / (s1 + s2 + s3 + s4 + 4)) AS w2,
+               ln((s3 + 1) / (s1 + s2 + s3 + s4 + 4)) AS w3, ln((s4 + 1) / (s1 + s2 + s3 + s4 + 4)) AS w4
+        FROM idx, tot),
+te AS (SELECT d.*, idx.class_index AS label_index FROM d JOIN idx USING (species) WHERE u >= 0.6),
+sc AS (SELECT te.sample_id, te.label_index, mdl.class_index,
+              prior + sep_len * w1 + sep_wid * w2 + pet_len * w3 + pet_wid * w4 AS score
+       FROM te, mdl),
+pr AS (SELECT sample_id, (list(class_index ORDER BY score DESC, class_index))[1] AS prediction,
+              max(score) AS top FROM sc GROUP BY sample_id)
+""".format(u=unit_hash_sql("1234", "sample_id"))
+
+FLOWER_NAIVE_BAYES_SQL = _BAYES_SCORES + """
+SELECT DISTINCT sc.sample_id, CAST(label_index AS INTEGER) AS label_index,
+       CAST(prediction AS INTEGER) AS prediction
+FROM sc JOIN pr USING (sample_id)
+"""
+
+FLOWER_CLASS_PROBABILITIES_SQL = _BAYES_SCORES + """
+SELECT sc.sample_id, CAST(label_index AS INTEGER) AS label_index,
+       CAST(class_index AS INTEGER) AS class_index,
+       exp(score - top) / sum(exp(score - top)) OVER (PARTITION BY sc.sample_id) AS probability,
+       CAST(prediction AS INTEGER) AS prediction
+FROM sc JOIN pr USING (sample_id)
+"""

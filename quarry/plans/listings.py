@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import normalise
 from quarry.operators import approx, profile, relational
 from quarry.plans.report import note
+from quarry.plans.sql_parts import correlation_sql, describe_sql, exact_bin_sql
 from quarry.sources.csv import read_csv
 from quarry.sources.tables import load_table
 
@@ -91,3 +92,37 @@ def listing_profile_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 def listing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the stored listings (see ``profile_listings``)."""
     return profile_listings(_listings(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of the exact jobs above.
+
+_LATEST = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY updated_at DESC) AS rn
+  FROM listings) WHERE rn = 1
+"""
+
+LISTING_LATEST_VERSION_SQL = _LATEST
+
+LISTING_PRICE_BY_LOCATION_SQL = f"""
+SELECT lower(trim(location)) AS location, count(*) AS n_listings, count(price) AS n_priced,
+       avg(price) AS avg_price,
+       avg(CASE WHEN price IS NOT NULL AND size_sqft > 0 THEN price / size_sqft END) AS avg_price_per_sqft
+FROM ({_LATEST}) GROUP BY 1
+"""
+
+CORRELATION_MATRIX_SQL = correlation_sql("listings", NUMERIC)
+
+PAIR_DENSITY_SQL = """
+WITH b AS (SELECT {bounds} FROM listings),
+c AS (SELECT {bins} FROM listings, b)
+{pairs}
+""".format(
+    bounds=", ".join(f"min({c}) AS lo{i}, max({c}) AS hi{i}" for i, c in enumerate(NUMERIC)),
+    bins=", ".join(f"{exact_bin_sql(c, f'lo{i}', f'hi{i}', 10)} AS b{i}" for i, c in enumerate(NUMERIC)),
+    pairs="\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, b{i} AS bin_a, b{j} AS bin_b, count(*) AS n "
+        f"FROM c WHERE b{i} IS NOT NULL AND b{j} IS NOT NULL GROUP BY 3, 4"
+        for i, a in enumerate(NUMERIC) for j, b in enumerate(NUMERIC) if j > i))
+
+LISTING_PROFILE_SQL = describe_sql("listings", NUMERIC)

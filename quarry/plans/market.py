@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import profile, relational
+from quarry.plans.sql_parts import exact_bin_sql
 from quarry.sources.tables import load_table
 
 
@@ -42,3 +43,37 @@ def index_line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = profile.line_series(_points(spark, tables_dir), "month", "stock_index_price")
     return series.select("month", F.col("n").cast("bigint"),
                          F.col("avg_stock_index_price").alias("avg_price"))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+MARKET_REGION_CORRELATION_SQL = """
+WITH k AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY region, month
+                                              ORDER BY published_at DESC) AS rn
+                 FROM market_points) WHERE rn = 1),
+s AS (
+  SELECT region,
+         count(*) FILTER (WHERE unemployment_rate IS NOT NULL AND stock_index_price IS NOT NULL) AS n,
+         covar_samp(unemployment_rate, stock_index_price) AS c,
+         stddev_samp(unemployment_rate) FILTER (WHERE stock_index_price IS NOT NULL) AS sx,
+         stddev_samp(stock_index_price) FILTER (WHERE unemployment_rate IS NOT NULL) AS sy
+  FROM k GROUP BY region)
+SELECT region, n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0
+                       THEN greatest(least(c / (sx * sy), 1.0), -1.0) END AS r
+FROM s
+"""
+
+RATE_INDEX_SCATTER_SQL = """
+WITH p AS (SELECT unemployment_rate AS x, stock_index_price AS y FROM market_points
+           WHERE unemployment_rate IS NOT NULL AND stock_index_price IS NOT NULL),
+b AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM p)
+SELECT {x_bin} AS x_bin, {y_bin} AS y_bin, count(*) AS n, avg(x) AS x_mean, avg(y) AS y_mean
+FROM p, b GROUP BY 1, 2
+""".format(x_bin=exact_bin_sql("x", "xlo", "xhi", 20), y_bin=exact_bin_sql("y", "ylo", "yhi", 20))
+
+INDEX_LINE_SERIES_SQL = """
+SELECT month, count(*) AS n, avg(stock_index_price) AS avg_price
+FROM market_points WHERE stock_index_price IS NOT NULL
+GROUP BY month ORDER BY month
+"""

@@ -13,3 +13,11 @@ def name_pair_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     given = load_table(spark, tables_dir, "given_names")
     family = load_table(spark, tables_dir, "family_names")
     return relational.join_pairs(given, family, "person_id", null_safe=False)
+
+
+# Reference SQL (DuckDB) of the join.
+
+NAME_PAIR_JOIN_SQL = """
+SELECT g.person_id, g.given_name, f.family_name
+FROM given_names g JOIN family_names f ON g.person_id = f.person_id
+"""

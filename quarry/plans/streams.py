@@ -92,3 +92,69 @@ def market_points_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "market_points_upsert"))
     return table.read(spark, ["region", "month", "point_id", "unemployment_rate",
                               "stock_index_price", "published_at"])
+
+
+# Reference SQL (DuckDB): the tables each job holds after replaying its whole source.
+
+CLICK_LOG_INGEST_SQL = """
+SELECT DISTINCT * FROM clickstream
+"""
+
+CLICK_CATEGORY_COUNTS_STREAM_SQL = """
+SELECT category, count(DISTINCT click_id) AS n_clicks FROM clickstream GROUP BY category
+"""
+
+# One replayed file is one micro-batch, so no row of it is late.
+CLICK_HOURLY_CHANNEL_WINDOWS_SQL = """
+SELECT channel, date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, count(DISTINCT click_id) AS n_clicks
+FROM clickstream GROUP BY 1, 2, 3
+"""
+
+CLICK_USER_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT click_id, user_name, ts FROM clickstream),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS starts
+      FROM c WINDOW w AS (PARTITION BY user_name ORDER BY ts)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+      FROM g)
+SELECT user_name, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_clicks
+FROM s GROUP BY user_name, session_no
+"""
+
+WORD_COUNT_STREAM_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM passages)
+GROUP BY word
+"""
+
+BANK_CALL_INGEST_SQL = """
+WITH n AS (
+  SELECT call_id, age, lower(trim(job)) AS job, lower(trim(marital)) AS marital,
+         lower(trim(education)) AS education, lower(trim(has_default)) AS has_default, balance,
+         lower(trim(housing)) AS housing, lower(trim(loan)) AS loan, lower(trim(contact)) AS contact,
+         day, lower(trim(month)) AS month, duration, campaign, pdays, previous,
+         lower(trim(poutcome)) AS poutcome, lower(trim(deposit)) AS deposit, called_at
+  FROM bank_calls)
+SELECT DISTINCT * FROM n
+WHERE age IS NOT NULL AND balance IS NOT NULL AND age BETWEEN 18 AND 100
+  AND duration >= 0 AND campaign >= 0 AND previous >= 0 AND pdays <> 0 AND pdays >= -1
+  AND coalesce(has_default IN ('yes', 'no'), false) AND coalesce(housing IN ('yes', 'no'), false)
+  AND coalesce(loan IN ('yes', 'no'), false) AND coalesce(deposit IN ('yes', 'no'), false)
+  AND coalesce(month IN ('jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct',
+                         'nov', 'dec'), false)
+"""
+
+LISTING_STATUS_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY updated_at DESC) AS rn
+  FROM listings) WHERE rn = 1
+"""
+
+MARKET_POINTS_UPSERT_SQL = """
+SELECT region, month, point_id, unemployment_rate, stock_index_price, published_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, month ORDER BY published_at DESC) AS rn
+  FROM market_points) WHERE rn = 1
+"""

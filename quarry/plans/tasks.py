@@ -40,3 +40,27 @@ def partition_export(spark: SparkSession, tables_dir: str, folder: str | None =
     out = folder or work_path(spark, "task_export", fresh_tag())
     export_slices(_tasks(spark, tables_dir), out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+HEAD_ROWS_SQL = """
+SELECT * FROM task_log ORDER BY task_id LIMIT 20
+"""
+
+TASK_HOURS_BY_TEAM_SQL = """
+SELECT team, lower(trim(status)) AS status, count(*) AS n_tasks, sum(hours) AS total_hours,
+       avg(hours) AS avg_hours
+FROM task_log GROUP BY 1, 2
+"""
+
+TASK_STATUS_SHARE_SQL = """
+WITH g AS (SELECT status, count(*) AS n_tasks FROM task_log GROUP BY status),
+     t AS (SELECT CAST(sum(n_tasks) AS BIGINT) AS total FROM g)
+SELECT status, n_tasks, CAST((2000 * n_tasks + total) // (2 * total) AS DOUBLE) / 10 AS share_pct
+FROM g, t
+"""
+
+PARTITION_EXPORT_SQL = """
+SELECT * FROM task_log
+"""

@@ -52,3 +52,33 @@ def phrase_filter_map(spark: SparkSession, tables_dir: str, needle: str = "thal"
     note("lines visited", visited.value)
     matches = relational.filter_contains(lines, "value", needle)
     return relational.pair_with_one(matches, "one")
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM passages)
+GROUP BY word
+"""
+
+WORD_COUNT_BY_REDUCE_SQL = """
+SELECT word, CAST(sum(one) AS BIGINT) AS n
+FROM (SELECT unnest(string_split(value, ' ')) AS word, 1 AS one FROM passages)
+GROUP BY word
+"""
+
+WORD_GROUPS_SQL = """
+SELECT word, list_sort(list(line_id)) AS line_ids, count(*) AS n
+FROM (SELECT line_id, unnest(string_split(value, ' ')) AS word FROM passages)
+GROUP BY word
+"""
+
+TOKENIZE_SQL = """
+SELECT line_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, unnest(t) AS token
+FROM (SELECT line_id, string_split(value, ' ') AS t FROM passages)
+"""
+
+PHRASE_FILTER_MAP_SQL = """
+SELECT line_id, value, 1 AS one FROM passages WHERE contains(value, 'thal')
+"""
