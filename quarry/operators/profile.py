@@ -65,9 +65,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             x = F.when(both, F.col(f"`{a}`").cast("double"))
             y = F.when(both, F.col(f"`{b}`").cast("double"))
             aggs += [F.count_if(both).alias(f"_n{k}"), F.covar_samp(x, y).alias(f"_c{k}"),
-                     F.stddev_samp(x).alias(f"_sx{k}"), F.stddev_samp(y).alias(f"_sy{k}")]
+                     F.stddev_samp(x).alias(f"_sx{k}"), F.stddev_samp(y).alias(f"_sy{k}"),
+                     (F.min(x) < F.max(x)).alias(f"_vx{k}"), (F.min(y) < F.max(y)).alias(f"_vy{k}")]
             r = F.try_divide(F.col(f"_c{k}"), F.col(f"_sx{k}") * F.col(f"_sy{k}"))
-            r = F.when(F.col(f"_n{k}") >= 2, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+            # A constant column has no correlation; test it exactly rather than by a stddev
+            # that rounding can leave a hair above zero.
+            varies = (F.col(f"_n{k}") >= 2) & F.col(f"_vx{k}") & F.col(f"_vy{k}")
+            r = F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
             rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                  F.col(f"_n{k}").cast("bigint").alias("n"), r.alias("r")))
             k += 1

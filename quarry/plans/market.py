@@ -27,8 +27,11 @@ def market_region_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    out = latest.groupBy("region").agg(F.count_if(both).alias("n"), r.alias("_r"))
-    r_final = F.when(F.col("n") >= 2, F.least(F.greatest("_r", F.lit(-1.0)), F.lit(1.0)))
+    out = latest.groupBy("region").agg(F.count_if(both).alias("n"), r.alias("_r"),
+                                       (F.min(xs) < F.max(xs)).alias("_vx"),
+                                       (F.min(ys) < F.max(ys)).alias("_vy"))
+    varies = (F.col("n") >= 2) & F.col("_vx") & F.col("_vy")
+    r_final = F.when(varies, F.least(F.greatest("_r", F.lit(-1.0)), F.lit(1.0)))
     return out.select("region", F.col("n").cast("bigint"), r_final.alias("r"))
 
 
@@ -57,9 +60,13 @@ s AS (
          count(*) FILTER (WHERE unemployment_rate IS NOT NULL AND stock_index_price IS NOT NULL) AS n,
          covar_samp(unemployment_rate, stock_index_price) AS c,
          stddev_samp(unemployment_rate) FILTER (WHERE stock_index_price IS NOT NULL) AS sx,
-         stddev_samp(stock_index_price) FILTER (WHERE unemployment_rate IS NOT NULL) AS sy
+         stddev_samp(stock_index_price) FILTER (WHERE unemployment_rate IS NOT NULL) AS sy,
+         min(unemployment_rate) FILTER (WHERE stock_index_price IS NOT NULL)
+           < max(unemployment_rate) FILTER (WHERE stock_index_price IS NOT NULL) AS vx,
+         min(stock_index_price) FILTER (WHERE unemployment_rate IS NOT NULL)
+           < max(stock_index_price) FILTER (WHERE unemployment_rate IS NOT NULL) AS vy
   FROM k GROUP BY region)
-SELECT region, n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0
+SELECT region, n, CASE WHEN n >= 2 AND vx AND vy
                        THEN greatest(least(c / (sx * sy), 1.0), -1.0) END AS r
 FROM s
 """

@@ -37,10 +37,12 @@ def correlation_sql(table: str, columns: list[str]) -> str:
         for b in columns[i + 1:]:
             both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
             parts.append(
-                f"SELECT '{a}' AS col_a, '{b}' AS col_b, n, CASE WHEN n >= 2 AND sa > 0 AND sb > 0 "
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, n, CASE WHEN n >= 2 AND va AND vb "
                 f"THEN greatest(least(c / (sa * sb), 1.0), -1.0) END AS r FROM ("
                 f"SELECT count(*) FILTER (WHERE {both}) AS n, "
                 f"covar_samp({a}, {b}) FILTER (WHERE {both}) AS c, "
                 f"stddev_samp({a}) FILTER (WHERE {both}) AS sa, "
-                f"stddev_samp({b}) FILTER (WHERE {both}) AS sb FROM {table})")
+                f"stddev_samp({b}) FILTER (WHERE {both}) AS sb, "
+                f"min({a}) FILTER (WHERE {both}) < max({a}) FILTER (WHERE {both}) AS va, "
+                f"min({b}) FILTER (WHERE {both}) < max({b}) FILTER (WHERE {both}) AS vb FROM {table})")
     return "\nUNION ALL\n".join(parts)
