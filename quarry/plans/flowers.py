@@ -18,9 +18,12 @@ from quarry.models import classification as clf
 from quarry.models import evaluation, features
 from quarry.operators import profile, relational
 from quarry.plans.sql_parts import unit_hash_sql
+from quarry.sources.csv import read_csv_headerless
 from quarry.sources.tables import load_table
 
 MEASURES = ["sep_len", "sep_wid", "pet_len", "pet_wid"]
+# Column order of a headerless measurement file.
+MEASUREMENT_FILE_COLUMNS = ["sample_id", *MEASURES, "species"]
 
 
 @dataclass
@@ -35,7 +38,12 @@ def _flowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_data(spark: SparkSession, tables_dir: str, seed: str, fraction: float) -> FlowerData:
     """Split by u(seed, sample_id) < fraction, index labels on training rows, assemble features."""
-    flowers = relational.dedupe_by_key(_flowers(spark, tables_dir), ["sample_id"])
+    return split_and_prepare(_flowers(spark, tables_dir), seed, fraction)
+
+
+def split_and_prepare(flowers: DataFrame, seed: str, fraction: float) -> FlowerData:
+    """``flower_data`` for any frame with sample_id, the four measurements and species."""
+    flowers = relational.dedupe_by_key(flowers, ["sample_id"])
     complete = flowers.where(F.col("sep_len").isNotNull() & F.col("sep_wid").isNotNull()
                              & F.col("pet_len").isNotNull() & F.col("pet_wid").isNotNull())
     is_train = unit_hash(seed, "sample_id") < F.lit(fraction)
@@ -88,7 +96,21 @@ def flower_class_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 
 def flower_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree, forest and naive Bayes on one shared split: model, n_test, accuracy."""
-    data = flower_data(spark, tables_dir, "42", 0.7)
+    return compare_classifiers(flower_data(spark, tables_dir, "42", 0.7))
+
+
+def flower_classifiers_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``flower_classifiers`` over a headerless measurement file.
+
+    The file's columns are, by position, those of ``MEASUREMENT_FILE_COLUMNS``; their types are
+    inferred from the values.
+    """
+    flowers = read_csv_headerless(spark, path, MEASUREMENT_FILE_COLUMNS)
+    return compare_classifiers(split_and_prepare(flowers, "42", 0.7))
+
+
+def compare_classifiers(data: FlowerData) -> DataFrame:
+    """Fit the three models on the shared training rows; held-out accuracy of each."""
     train = data.train.persist()
     results = []
     try:

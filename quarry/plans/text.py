@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import relational, text
 from quarry.plans.report import note, preview
 from quarry.sources.tables import load_table
+from quarry.sources.text import read_text_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +20,15 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count(_lines(spark, tables_dir), "value")
 
 
+def word_count_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of a text file read one row per line: word, n.
+
+    Lines end at LF only, so a carriage return left at the end of a line stays inside the
+    line's last token, as it does in the stored lines.
+    """
+    return text.word_count(read_text_lines(spark, path, line_sep="\n"), "value")
+
+
 def word_count_by_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same counts built from (word, 1) pairs summed per word."""
     return text.word_count_by_reduce(_lines(spark, tables_dir), "value")

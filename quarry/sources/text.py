@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row (``value``) per line; a line ends at LF, CR or CRLF; blank lines are kept."""
-    return spark.read.text(path)
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """One row (``value``) per line; blank lines are kept.
+
+    By default a line ends at LF, CR or CRLF. With ``line_sep`` only that separator ends a
+    line, so for example ``"\n"`` keeps a carriage return left at the end of a line.
+    """
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    return reader.text(path)
 
 
 def write_text_lines(df: DataFrame, column: str, path: str, order_by: str | None = None,
