@@ -112,15 +112,15 @@ def flower_classifiers_from_csv(spark: SparkSession, path: str) -> DataFrame:
 def compare_classifiers(data: FlowerData) -> DataFrame:
     """Fit the three models on the shared training rows; held-out accuracy of each."""
     train = data.train.persist()
-    results = []
+    estimators = [("decision_tree", clf.decision_tree()),
+                  ("random_forest", clf.random_forest()),
+                  ("naive_bayes", clf.naive_bayes())]
     try:
-        for name, estimator in [("decision_tree", clf.decision_tree()),
-                                ("random_forest", clf.random_forest()),
-                                ("naive_bayes", clf.naive_bayes())]:
-            scored = estimator.fit(train).transform(data.test)
-            results.append(evaluation.accuracy(scored).select(F.lit(name).alias("model"), "*"))
+        models = clf.fit_concurrently(estimators, train, parallelism=len(estimators))
     finally:
         train.unpersist()
+    results = [evaluation.accuracy(model.transform(data.test)).select(F.lit(name).alias("model"), "*")
+               for name, model in models]
     out = results[0].unionByName(results[1]).unionByName(results[2])
     return out.select("model", F.col("n_test").cast("bigint"), "accuracy")
 
