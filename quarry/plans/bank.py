@@ -43,10 +43,12 @@ def column_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_histogram_by_deposit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-bin balance histogram (bins over all calls) split by normalised deposit outcome."""
-    calls = relational.dedupe_by_key(
-        _calls(spark, tables_dir).select("call_id", "balance", "deposit"), ["call_id"])
-    calls = calls.where(F.col("balance").isNotNull())
-    bounds = F.broadcast(calls.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi")))
+    stored = _calls(spark, tables_dir).select("call_id", "balance", "deposit").where(
+        F.col("balance").isNotNull())
+    calls = relational.dedupe_by_key(stored, ["call_id"])
+    # Copies of a call are identical, so the bounds of the stored rows are those of the distinct
+    # calls: they take one partial aggregate over the scan, with no de-duplicating shuffle.
+    bounds = F.broadcast(stored.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi")))
     binned = calls.crossJoin(bounds).select(
         normalise("deposit").alias("deposit"),
         equal_width_bin(F.col("balance"), F.col("_lo"), F.col("_hi"), 10).alias("bin"))
