@@ -65,6 +65,18 @@ def deposit_rate_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.withColumn("yes_rate", F.col("n_yes") / F.col("n_calls"))
 
 
+def deposit_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised month of last contact and contact channel: calls, term deposits and
+    their share, to show when and how calls convert best. Each call counts once."""
+    calls = relational.dedupe_by_key(
+        _calls(spark, tables_dir).select("call_id", "month", "contact", "deposit"), ["call_id"])
+    grouped = calls.groupBy(normalise("month").alias("month"),
+                            normalise("contact").alias("contact")).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(normalise("deposit") == "yes").alias("n_yes"))
+    return grouped.withColumn("yes_rate", F.col("n_yes") / F.col("n_calls"))
+
+
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance deciles of distinct calls (values present in the data, rank error < 1%)."""
     calls = relational.dedupe_by_key(
@@ -190,6 +202,14 @@ SELECT lower(trim(job)) AS job, count(*) AS n_calls,
 FROM c GROUP BY 1
 """
 
+DEPOSIT_RATE_BY_MONTH_SQL = """
+WITH c AS (SELECT DISTINCT call_id, month, contact, deposit FROM bank_calls)
+SELECT lower(trim(month)) AS month, lower(trim(contact)) AS contact, count(*) AS n_calls,
+       count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') AS n_yes,
+       count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') / count(*) AS yes_rate
+FROM c GROUP BY 1, 2
+"""
+
 DEPOSIT_AUC_SQL = """
 WITH s AS (SELECT CAST(duration AS DOUBLE) AS score,
                   count(*) FILTER (WHERE deposit = 'yes') AS pos,

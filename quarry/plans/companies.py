@@ -95,6 +95,30 @@ def company_sorted_coefficients(spark: SparkSession, tables_dir: str) -> DataFra
     return coefs.select(F.row_number().over(w).cast("int").alias("position"), "feature", "coefficient")
 
 
+def company_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year movement of each company within each ranking list.
+
+    One row per entry whose company also has an entry in the same list the year before (one
+    row per such pair): list_id, company_id, year, rank, previous_rank, rank_change
+    (previous_rank - rank, positive when the company climbed), revenue_musd,
+    previous_revenue_musd and revenue_growth (revenue / previous revenue - 1, null when the
+    previous revenue is 0). The join pairs entries by (list_id, company_id, year), so both
+    sides shuffle a few columns by company; a company has at most one entry per list and year
+    in practice, and repeated ones simply pair up.
+    """
+    entries = _companies(spark, tables_dir).select("list_id", "company_id", "year", "rank",
+                                                   "revenue_musd")
+    before = entries.select("list_id", "company_id", (F.col("year") + 1).alias("year"),
+                            F.col("rank").alias("previous_rank"),
+                            F.col("revenue_musd").alias("previous_revenue_musd"))
+    paired = entries.join(before, ["list_id", "company_id", "year"], "inner")
+    growth = F.when(F.col("previous_revenue_musd") != 0,
+                    F.col("revenue_musd") / F.col("previous_revenue_musd") - 1)
+    return paired.select("list_id", "company_id", "year", "rank", "previous_rank",
+                         (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+                         "revenue_musd", "previous_revenue_musd", growth.alias("revenue_growth"))
+
+
 def company_sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and sector: entries, total revenue, total profit and average staff."""
     return _companies(spark, tables_dir).groupBy("year", "sector").agg(
@@ -140,6 +164,14 @@ COMPANY_TRAIN_SUMMARY_SQL = "WITH " + _LINE + _METRICS.format(where="u < 0.7")
 
 COMPANY_TEST_METRICS_SQL = "WITH " + _LINE + _METRICS.format(where="u >= 0.7")
 
+COMPANY_RANK_CHANGES_SQL = """
+SELECT c.list_id, c.company_id, c.year, c.rank, p.rank AS previous_rank,
+       p.rank - c.rank AS rank_change, c.revenue_musd, p.revenue_musd AS previous_revenue_musd,
+       CASE WHEN p.revenue_musd <> 0 THEN c.revenue_musd / p.revenue_musd - 1 END AS revenue_growth
+FROM companies c JOIN companies p
+  ON c.list_id = p.list_id AND c.company_id = p.company_id AND c.year = p.year + 1
+"""
+
 COMPANY_SECTOR_SUMMARY_SQL = """
 SELECT year, sector, count(*) AS n_entries, sum(revenue_musd) AS total_revenue_musd,
        sum(profit_musd) AS total_profit_musd, avg(employees) AS avg_employees

@@ -3,7 +3,7 @@ identical repeated rows occur; locations may differ in case or surrounding space
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalise
@@ -51,6 +51,29 @@ def approx_listing_price_median(spark: SparkSession, tables_dir: str) -> DataFra
     return medians.select("location", F.col("n").alias("n_priced"), "median_price")
 
 
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing, how its asking price moved across its versions.
+
+    Rows: listing_id, n_versions, first_price and latest_price (prices of the earliest and the
+    latest version, null when that version has none), n_price_cuts (versions priced below the
+    version just before them, both prices present) and price_change (latest minus first).
+    Copies of a version count once. Rows are hashed by listing_id once; de-duplication, the
+    lag within each listing (a handful of versions) and the aggregate all reuse that
+    partitioning, so the job shuffles once.
+    """
+    by_listing = _listings(spark, tables_dir).select("listing_id", "price", "updated_at") \
+        .repartition("listing_id")
+    versions = relational.dedupe_by_key(by_listing, ["listing_id", "updated_at"])
+    previous = F.lag("price").over(Window.partitionBy("listing_id").orderBy("updated_at"))
+    flagged = versions.withColumn("_cut", F.coalesce(F.col("price") < previous, F.lit(False)))
+    per_listing = flagged.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min_by("price", "updated_at").alias("first_price"),
+        F.max_by("price", "updated_at").alias("latest_price"),
+        F.count_if("_cut").alias("n_price_cuts"))
+    return per_listing.withColumn("price_change", F.col("latest_price") - F.col("first_price"))
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r of every pair of numeric listing columns (all rows, pairwise complete)."""
     return profile.correlation_matrix(_listings(spark, tables_dir), NUMERIC)
@@ -104,6 +127,21 @@ SELECT * EXCLUDE (rn) FROM (
 
 LISTING_LATEST_VERSION_SQL = _LATEST
 
+LISTING_PRICE_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT listing_id, price, updated_at FROM listings),
+w AS (SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY updated_at) AS prev,
+             first_value(price) OVER (PARTITION BY listing_id ORDER BY updated_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_price,
+             last_value(price) OVER (PARTITION BY listing_id ORDER BY updated_at
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest_price
+      FROM v)
+SELECT listing_id, count(*) AS n_versions, any_value(first_price) AS first_price,
+       any_value(latest_price) AS latest_price,
+       count(*) FILTER (WHERE price < prev) AS n_price_cuts,
+       any_value(latest_price) - any_value(first_price) AS price_change
+FROM w GROUP BY listing_id
+"""
+
 LISTING_PRICE_BY_LOCATION_SQL = f"""
 SELECT lower(trim(location)) AS location, count(*) AS n_listings, count(price) AS n_priced,
        avg(price) AS avg_price,
