@@ -16,14 +16,16 @@ from pyspark.sql import SparkSession
 # Settings every job in this library is designed around: UTC event times, adaptive execution
 # (coalescing, skew-join splitting, runtime broadcast decisions) and the RocksDB state store,
 # which keeps streaming state off the JVM heap so it can grow with the data.
-# Shuffle output is coalesced to the advisory partition size rather than kept at the default
-# parallelism: a small result becomes one or a few partitions, so iterative model fits over it
-# do not pay per-task overhead on every pass, while a large one still splits into many.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffle output, persisted results included, is coalesced to the advisory partition size
+    # rather than kept at the default parallelism. A small result (a model's cached training
+    # rows) becomes one or a few partitions, so iterative fits do not pay per-task overhead on
+    # every pass, while a large one still splits into many.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Session windows are merged within each input partition before the shuffle by user, so
     # a user with a large share of all events ships one row per local session, not per event.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
