@@ -38,9 +38,9 @@ def elastic_net_line(df: DataFrame, x: str, y: str, reg_param: float = 0.3,
 
 
 def predict_line(df: DataFrame, line: DataFrame, x: str, out: str = "prediction") -> DataFrame:
-    """Append ``intercept + slope * x``; the one-row model is broadcast."""
-    return df.crossJoin(F.broadcast(line)).withColumn(
-        out, F.col("intercept") + F.col("slope") * F.col(x).cast("double")).drop("slope", "intercept")
+    """Append ``intercept + slope * x``; the one-row model's terms are scalar subqueries."""
+    slope, intercept = line.select("slope").scalar(), line.select("intercept").scalar()
+    return df.withColumn(out, intercept + slope * F.col(x).cast("double"))
 
 
 def fit_elastic_net(train: DataFrame, features: str, label: str, reg_param: float = 0.3,

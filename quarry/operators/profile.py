@@ -15,12 +15,25 @@ from quarry.functions.binning import equal_width_bin
 from quarry.functions.render import plain_text
 
 
-def _bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the min and max of every column; broadcast-safe (exactly one row)."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    return F.broadcast(df.agg(*aggs))
+def _scalar_bounds(df: DataFrame, columns: Sequence[str]) -> list[tuple[Column, Column]]:
+    """The min and max of every column as scalar subqueries.
+
+    Spark merges subqueries over the same input into one aggregation that runs once, and the
+    values enter the plan as constants, so no join attaches them. Reference each one once
+    (see ``_with_bounds``): every reference is planned as its own subquery.
+    """
+    return [(df.select(F.min(F.col(f"`{c}`"))).scalar(), df.select(F.max(F.col(f"`{c}`"))).scalar())
+            for c in columns]
+
+
+def _with_bounds(df: DataFrame, columns: Sequence[str],
+                 bounds: list[tuple[Column, Column]]) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """``df``'s columns with the bounds attached as ``_lo{i}``, ``_hi{i}``, and those columns."""
+    extra, attached = [], []
+    for i, (lo, hi) in enumerate(bounds):
+        extra += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
+        attached.append((F.col(f"_lo{i}"), F.col(f"_hi{i}")))
+    return df.select(*[F.col(f"`{c}`") for c in columns], *extra), attached
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -83,19 +96,18 @@ def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) ->
 
     Rows: column_name, bin, bin_lo, bin_hi, n. A column with no values gives no rows.
     """
-    bounds = _bounds(df, columns)
-    binned = df.select(*[F.col(f"`{c}`") for c in columns]).crossJoin(bounds)
+    scalars = _scalar_bounds(df, columns)
+    bounded, bounds = _with_bounds(df, columns, scalars)
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               equal_width_bin(F.col(f"`{c}`"), F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins)
-                               .alias("bin"))
-                      for i, c in enumerate(columns)])
-    counts = (binned.select(F.inline(cells)).where(F.col("bin").isNotNull())
+                               equal_width_bin(F.col(f"`{c}`"), lo, hi, bins).alias("bin"))
+                      for c, (lo, hi) in zip(columns, bounds)])
+    counts = (bounded.select(F.inline(cells)).where(F.col("bin").isNotNull())
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
-    grid_rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                   F.col(f"_lo{i}").cast("double").alias("lo"),
-                                   F.col(f"_hi{i}").cast("double").alias("hi"))
-                          for i, c in enumerate(columns)])
-    grid = (bounds.select(F.inline(grid_rows)).where(F.col("lo").isNotNull())
+    # Every (column, bin) of a column with values: columns x bins rows.
+    grid_rows = F.array(*[F.struct(F.lit(c).alias("column_name"), lo.cast("double").alias("lo"),
+                                   hi.cast("double").alias("hi"))
+                          for c, (lo, hi) in zip(columns, scalars)])
+    grid = (df.sparkSession.range(1).select(F.inline(grid_rows)).where(F.col("lo").isNotNull())
             .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return (F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
@@ -110,10 +122,9 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
 
     Each column's bins span its own min..max over all its non-null values.
     """
-    bounds = _bounds(df, columns)
-    binned = df.select(*[F.col(f"`{c}`") for c in columns]).crossJoin(bounds).select(
-        *[equal_width_bin(F.col(f"`{c}`"), F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins).alias(f"_b{i}")
-          for i, c in enumerate(columns)])
+    bounded, bounds = _with_bounds(df, columns, _scalar_bounds(df, columns))
+    binned = bounded.select(*[equal_width_bin(F.col(f"`{c}`"), lo, hi, bins).alias(f"_b{i}")
+                              for i, (c, (lo, hi)) in enumerate(zip(columns, bounds))])
     pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                       F.col(f"_b{i}").alias("bin_a"), F.col(f"_b{j}").alias("bin_b"))
              for i, a in enumerate(columns) for j, b in enumerate(columns) if j > i]
@@ -129,11 +140,12 @@ def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     """
     points = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).alias("_x"), F.col(y).alias("_y"))
-    bounds = _bounds(points, ["_x", "_y"])
-    cells = points.crossJoin(bounds).select(
+    bounded, ((x_lo, x_hi), (y_lo, y_hi)) = _with_bounds(
+        points, ["_x", "_y"], _scalar_bounds(points, ["_x", "_y"]))
+    cells = bounded.select(
         "_x", "_y",
-        equal_width_bin(F.col("_x"), F.col("_lo0"), F.col("_hi0"), bins).alias("x_bin"),
-        equal_width_bin(F.col("_y"), F.col("_lo1"), F.col("_hi1"), bins).alias("y_bin"))
+        equal_width_bin(F.col("_x"), x_lo, x_hi, bins).alias("x_bin"),
+        equal_width_bin(F.col("_y"), y_lo, y_hi, bins).alias("y_bin"))
     return cells.groupBy("x_bin", "y_bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("_x").alias("x_mean"), F.avg("_y").alias("y_mean"))
 
@@ -149,14 +161,13 @@ def share_of_total(df: DataFrame, group_col: str, count_name: str = "n",
                    share_name: str = "share_pct") -> DataFrame:
     """Each group's row count and percentage of all rows, rounded half away from zero to 0.1.
 
-    The rounding is exact integer arithmetic on tenths of a percent. The total comes from the
-    grouped counts (one row, broadcast), so the input is scanned once.
+    The rounding is exact integer arithmetic on tenths of a percent. The total is a scalar
+    subquery over the grouped counts, whose shuffle the main query reuses.
     """
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.broadcast(counts.agg(F.sum(count_name).alias("_total")))
-    with_total = counts.crossJoin(total).withColumn(
-        "_num", F.lit(2000) * F.col(count_name) + F.col("_total")).withColumn(
-        "_den", F.lit(2) * F.col("_total"))
+    total = counts.select(F.sum(count_name)).scalar()
+    with_total = counts.withColumn(
+        "_num", F.lit(2000) * F.col(count_name) + total).withColumn("_den", F.lit(2) * total)
     return with_total.select(group_col, count_name,
                              (F.expr("_num div _den") / F.lit(10.0)).alias(share_name))
 

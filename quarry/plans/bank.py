@@ -47,11 +47,13 @@ def balance_histogram_by_deposit(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("balance").isNotNull())
     calls = relational.dedupe_by_key(stored, ["call_id"])
     # Copies of a call are identical, so the bounds of the stored rows are those of the distinct
-    # calls: they take one partial aggregate over the scan, with no de-duplicating shuffle.
-    bounds = F.broadcast(stored.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi")))
-    binned = calls.crossJoin(bounds).select(
-        normalise("deposit").alias("deposit"),
-        equal_width_bin(F.col("balance"), F.col("_lo"), F.col("_hi"), 10).alias("bin"))
+    # calls: one scalar subquery over the scan, with no de-duplicating shuffle.
+    # Each bound is referenced once: every reference to a scalar subquery is planned anew.
+    lo, hi = stored.select(F.min("balance")).scalar(), stored.select(F.max("balance")).scalar()
+    bounded = calls.select("balance", "deposit", lo.alias("_lo"), hi.alias("_hi"))
+    binned = bounded.select(normalise("deposit").alias("deposit"),
+                            equal_width_bin(F.col("balance"), F.col("_lo"), F.col("_hi"), 10)
+                            .alias("bin"))
     return binned.groupBy("deposit", "bin").agg(F.count(F.lit(1)).alias("n"))
 
 
