@@ -193,16 +193,16 @@ def _arrival_last(df: DataFrame) -> list[Column]:
     return [F.col(BATCH), F.col("_file_time"), F.col("_row")]
 
 
-def listing_table(spark: SparkSession, folders: StreamFolders) -> KeyedTable:
+def listing_table(spark: SparkSession, folders: StreamFolders, snapshot_every: int = 20) -> KeyedTable:
     schema = _schema(spark, schemas.LISTINGS + ", _file_time bigint, _row bigint")
     return KeyedTable(folders.output, ["listing_id"], schema,
-                      lambda df: [F.unix_micros("updated_at"), *_arrival_first(df)])
+                      lambda df: [F.unix_micros("updated_at"), *_arrival_first(df)], snapshot_every)
 
 
-def market_table(spark: SparkSession, folders: StreamFolders) -> KeyedTable:
+def market_table(spark: SparkSession, folders: StreamFolders, snapshot_every: int = 20) -> KeyedTable:
     schema = _schema(spark, schemas.MARKET_POINTS + ", _file_time bigint, _row bigint")
     return KeyedTable(folders.output, ["region", "month"], schema,
-                      lambda df: [F.unix_micros("published_at"), *_arrival_first(df)])
+                      lambda df: [F.unix_micros("published_at"), *_arrival_first(df)], snapshot_every)
 
 
 def start_upsert(spark: SparkSession, source: str, schema: str, table: KeyedTable,

@@ -89,13 +89,15 @@ def test_restart_counts_every_row_once(spark, tables, scratch, name, table, star
      ["region", "month", "point_id", "unemployment_rate", "stock_index_price", "published_at"],
      streams.MARKET_POINTS_UPSERT_SQL),
 ])
+@pytest.mark.parametrize("snapshot_every", [20, 1])
 def test_restarted_upserts_keep_the_newest_version(spark, tables, scratch, table, make_table,
-                                                   schema, columns, sql):
+                                                   schema, columns, sql, snapshot_every):
     def start(spark, files, folders):
-        return jobs.start_upsert(spark, files, schema, make_table(spark, folders), folders, table)
+        return jobs.start_upsert(spark, files, schema, make_table(spark, folders, snapshot_every),
+                                 folders, table)
 
     def result(spark, folders):
-        return make_table(spark, folders).read(spark, columns)
+        return make_table(spark, folders, snapshot_every).read(spark, columns)
 
     got = _run_in_two_phases(spark, os.path.join(tables, f"{table}.parquet"), scratch, start, result)
     assert_same(got, duck(tables, sql))
