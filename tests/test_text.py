@@ -1,11 +1,13 @@
 import csv
 import io
+import os
 
 import pyarrow as pa
+import pytest
 
 from quarry.operators import text
 from quarry.plans import airports
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 from tests.tables import write_table
 
 # Made-up lines covering empty lines, doubled, leading and trailing spaces, tabs and a CR.
@@ -84,3 +86,14 @@ def test_airport_country_counts_match_csv_module(spark, scratch):
     reasons = {r["line_id"]: r["reason"] for r in spark.read.parquet(quarantine).collect()}
     assert set(reasons) == {2, 3, 5}
     assert reasons[3] == "expected 12 fields, found 5"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_airport_country_counts_on_stored_lines(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    lines = [v for (v,) in duck(tables, "SELECT value FROM airport_lines")]
+    quarantine = f"{scratch}/quarantine"
+    got = airports.airport_country_counts(spark, tables, quarantine).collect()
+    assert_same(got, _expected_country_counts(lines))
+    n_valid = sum(r["n_lines"] for r in got)
+    assert spark.read.parquet(quarantine).count() == len(lines) - n_valid
