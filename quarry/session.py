@@ -1,6 +1,6 @@
 """Session construction and the shared working folder.
 
-Jobs that must write (stream checkpoints, keyed tables, exports, stand-in files) write under the
+Jobs that must write (stream checkpoints, keyed tables, exports, quarantined lines) write under the
 folder the cluster names in ``spark.checkpoint.dir``; on a cluster that is shared storage
 (HDFS, S3, ...). It is read from the session and never invented here; tests set it when unset.
 """
