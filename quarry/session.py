@@ -2,7 +2,9 @@
 
 Jobs that must write (stream checkpoints, keyed tables, exports, quarantined lines) write under the
 folder the cluster names in ``spark.checkpoint.dir``; on a cluster that is shared storage
-(HDFS, S3, ...). It is read from the session and never invented here; tests set it when unset.
+(HDFS, S3, ...). It is read from the session. Only a local-mode session without one gets a fresh
+temporary folder, since driver and executors share that machine; elsewhere a missing setting is
+an error.
 """
 
 from __future__ import annotations
