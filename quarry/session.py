@@ -50,6 +50,16 @@ def build_session(master: str | None = None, app_name: str = "quarry",
     return builder.getOrCreate()
 
 
+def partitions_for(shuffle_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """Shuffle partitions to start from for shuffles of up to about ``shuffle_bytes``.
+
+    Adaptive execution merges small shuffle partitions up to the advisory size but cannot split
+    large ones (skewed join sides aside), so ``spark.sql.shuffle.partitions`` must be sized for
+    the largest shuffle a job runs: about 800,000 for 100 TiB at 128 MiB each.
+    """
+    return max(1, -(-shuffle_bytes // partition_bytes))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
