@@ -15,8 +15,13 @@ from quarry.streaming import jobs, schemas
 from quarry.streaming.sources import table_glob
 
 
+# Version of the jobs' state and output layout. A checkpoint only resumes a query with the same
+# stateful operators, so a change to them takes a new version, and with it new folders.
+LAYOUT_VERSION = "2"
+
+
 def _folders(spark: SparkSession, job: str, source: str) -> jobs.StreamFolders:
-    return jobs.StreamFolders(work_path(spark, "streams", job, stable_tag(source)))
+    return jobs.StreamFolders(work_path(spark, "streams", job, stable_tag(source, LAYOUT_VERSION)))
 
 
 def _run(query) -> None:
