@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 def test_csv_round_trip_keeps_spaces_nulls_and_instants(spark, scratch):
     ts = datetime.datetime(2026, 2, 3, 4, 5, 6, 789012)
+    # Made-up rows: text with surrounding spaces, a comma and quotes, and nulls of every type.
     rows = [(1, " married", "a,b", ts, -5), (2, None, 'say "hi"', None, None)]
     df = spark.createDataFrame(rows, "id int, s string, t string, at timestamp, n int")
     write_csv(df, f"{scratch}/csv")
