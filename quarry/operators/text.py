@@ -51,6 +51,29 @@ def word_groups(df: DataFrame, id_col: str, text_col: str = "value") -> DataFram
     return grouped.select("word", line_ids.alias("line_ids"), F.col("n").cast("bigint").alias("n"))
 
 
+def word_line_ranges(df: DataFrame, id_col: str, text_col: str = "value",
+                     span: int = 65536) -> DataFrame:
+    """``word_groups`` cut into bounded rows: ``word, range_start, line_ids, n``.
+
+    Line ids are grouped by word and by the range ``[range_start, range_start + span)`` they
+    fall in. Each row holds the sorted ids (repeated per occurrence) of one word within one
+    range. Concatenating a word's rows in ``range_start`` order gives its ``word_groups`` list,
+    and the ``n`` of those rows sum to its count. A row holds at most ``span`` distinct ids, and
+    the grouping key includes the range, so even the most frequent word spreads over many
+    tasks. Ids must be integers.
+    """
+    start = (F.floor(F.col("_id") / F.lit(span)) * F.lit(span)).cast("bigint")
+    occurrences = (df.select(F.col(id_col).cast("bigint").alias("_id"),
+                             F.explode(split_on_spaces(text_col)).alias("word"))
+                   .groupBy("word", "_id").agg(F.count(F.lit(1)).alias("_k")))
+    grouped = occurrences.groupBy("word", start.alias("range_start")).agg(
+        F.sort_array(F.collect_list(F.struct("_id", "_k"))).alias("_runs"),
+        F.sum("_k").alias("n"))
+    line_ids = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["_id"], r["_k"].cast("int"))))
+    return grouped.select("word", "range_start", line_ids.alias("line_ids"),
+                          F.col("n").cast("bigint").alias("n"))
+
+
 def strip_and_split_fields(df: DataFrame, text_col: str = "value", id_col: str = "line_id") -> DataFrame:
     """Delete double quotes, then split at every comma: ``id, field_index, field``.
 

@@ -39,6 +39,12 @@ def word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_groups(_lines(spark, tables_dir), "line_id", "value")
 
 
+def word_line_ranges(spark: SparkSession, tables_dir: str, span: int = 65536) -> DataFrame:
+    """``word_groups`` in bounded rows: per word and line-id range of ``span`` ids, the sorted
+    line ids of its occurrences: word, range_start, line_ids, n."""
+    return text.word_line_ranges(_lines(spark, tables_dir), "line_id", "value", span)
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token of every line: line_id, position, token."""
     return text.tokenize(_lines(spark, tables_dir), "value", "line_id")
@@ -84,6 +90,13 @@ FROM (SELECT line_id, unnest(string_split(value, ' ')) AS word FROM passages)
 GROUP BY word
 """
 
+WORD_LINE_RANGES_SQL = """
+SELECT word, CAST(floor(line_id / 65536) * 65536 AS BIGINT) AS range_start,
+       list_sort(list(line_id)) AS line_ids, count(*) AS n
+FROM (SELECT line_id, unnest(string_split(value, ' ')) AS word FROM passages)
+GROUP BY 1, 2
+"""
+
 TOKENIZE_SQL = """
 SELECT line_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, unnest(t) AS token
 FROM (SELECT line_id, string_split(value, ' ') AS t FROM passages)

@@ -97,3 +97,18 @@ def test_airport_country_counts_on_stored_lines(spark, data_root, scratch, folde
     assert_same(got, _expected_country_counts(lines))
     n_valid = sum(r["n_lines"] for r in got)
     assert spark.read.parquet(quarantine).count() == len(lines) - n_valid
+
+
+def test_word_line_ranges_reassemble_word_groups(spark):
+    df = lines_df(spark)
+    whole = {r["word"]: (r["line_ids"], r["n"]) for r in text.word_groups(df, "line_id").collect()}
+    parts = {}
+    for r in text.word_line_ranges(df, "line_id", span=2).collect():
+        assert len(set(r["line_ids"])) <= 2
+        assert all(r["range_start"] <= i < r["range_start"] + 2 for i in r["line_ids"])
+        parts.setdefault(r["word"], []).append((r["range_start"], r["line_ids"], r["n"]))
+    assert set(parts) == set(whole)
+    for word, rows in parts.items():
+        rows.sort()
+        ids = [i for _, chunk, _ in rows for i in chunk]
+        assert (ids, sum(n for _, _, n in rows)) == whole[word]
