@@ -62,7 +62,7 @@ def word_line_ranges(df: DataFrame, id_col: str, text_col: str = "value",
     the grouping key includes the range, so even the most frequent word spreads over many
     tasks. Ids must be integers.
     """
-    start = (F.floor(F.col("_id") / F.lit(span)) * F.lit(span)).cast("bigint")
+    start = F.col("_id") - F.pmod(F.col("_id"), F.lit(span).cast("bigint"))
     occurrences = (df.select(F.col(id_col).cast("bigint").alias("_id"),
                              F.explode(split_on_spaces(text_col)).alias("word"))
                    .groupBy("word", "_id").agg(F.count(F.lit(1)).alias("_k")))

@@ -91,7 +91,7 @@ GROUP BY word
 """
 
 WORD_LINE_RANGES_SQL = """
-SELECT word, CAST(floor(line_id / 65536) * 65536 AS BIGINT) AS range_start,
+SELECT word, (line_id // 65536) * 65536 AS range_start,
        list_sort(list(line_id)) AS line_ids, count(*) AS n
 FROM (SELECT line_id, unnest(string_split(value, ' ')) AS word FROM passages)
 GROUP BY 1, 2
