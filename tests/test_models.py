@@ -77,3 +77,21 @@ def test_flower_classifiers_share_one_split(spark, sf001):
     for r in got.values():
         assert r["n_test"] == len(tree_rows)
         assert r["accuracy"] > majority
+
+
+def test_fit_concurrently_keeps_the_given_order(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from quarry.models import classification as clf
+
+    # Made-up, linearly separable points.
+    rows = [(Vectors.dense([float(i), float(i % 3)]), float(i >= 10)) for i in range(20)]
+    train = spark.createDataFrame(rows, ["features", "label"]).persist()
+    try:
+        models = clf.fit_concurrently([("tree", clf.decision_tree()), ("bayes", clf.naive_bayes()),
+                                       ("logistic", clf.logistic_regression())], train, 3)
+    finally:
+        train.unpersist()
+    assert [name for name, _ in models] == ["tree", "bayes", "logistic"]
+    assert [type(m).__name__ for _, m in models] == [
+        "DecisionTreeClassificationModel", "NaiveBayesModel", "LogisticRegressionModel"]
