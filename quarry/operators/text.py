@@ -29,6 +29,16 @@ def word_count(df: DataFrame, text_col: str = "value") -> DataFrame:
     return tokens(df, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_by(df: DataFrame, group_col: str, text_col: str = "value") -> DataFrame:
+    """Exact count of each distinct token within each group: ``group, word, n``.
+
+    Counts are pre-aggregated in every task, and the shuffle is keyed by (group, word), so a
+    group holding a large share of the lines still spreads over many tasks.
+    """
+    pairs = df.select(F.col(group_col), F.explode(split_on_spaces(text_col)).alias("word"))
+    return pairs.groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_count_by_reduce(df: DataFrame, text_col: str = "value") -> DataFrame:
     """The same counts, built as (word, 1) pairs summed per word."""
     pairs = tokens(df, text_col).withColumn("one", F.lit(1))

@@ -29,6 +29,11 @@ def word_count_from_file(spark: SparkSession, path: str) -> DataFrame:
     return text.word_count(read_text_lines(spark, path, line_sep="\n"), "value")
 
 
+def passage_source_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per source file, tokens as in ``word_count``: source, word, n."""
+    return text.word_count_by(_lines(spark, tables_dir), "source", "value")
+
+
 def word_count_by_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same counts built from (word, 1) pairs summed per word."""
     return text.word_count_by_reduce(_lines(spark, tables_dir), "value")
@@ -78,6 +83,12 @@ FROM (SELECT unnest(string_split(value, ' ')) AS word FROM passages)
 GROUP BY word
 """
 
+PASSAGE_SOURCE_WORD_COUNTS_SQL = """
+SELECT source, word, count(*) AS n
+FROM (SELECT source, unnest(string_split(value, ' ')) AS word FROM passages)
+GROUP BY source, word
+"""
+
 WORD_COUNT_BY_REDUCE_SQL = """
 SELECT word, CAST(sum(one) AS BIGINT) AS n
 FROM (SELECT unnest(string_split(value, ' ')) AS word, 1 AS one FROM passages)
