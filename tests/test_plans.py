@@ -6,6 +6,8 @@ import re
 import pytest
 
 from quarry.plans import bank, clicks, listings, text
+from quarry.streaming import jobs
+from quarry.streaming.sources import table_glob
 
 
 @pytest.fixture()
@@ -45,3 +47,15 @@ def test_bounds_are_subqueries_not_joins(spark, tables, capsys):
 def test_price_changes_shuffle_once(spark, tables, capsys):
     plan = _plan(listings.listing_price_changes(spark, tables), capsys)
     assert _exchanges(plan) == 1
+
+
+def test_sessions_merge_locally_before_the_shuffle_by_user(spark, data_root, scratch, capsys):
+    source = table_glob(os.path.join(data_root, "sf0.001"), "clickstream")
+    query = jobs.start_user_sessions(spark, source, jobs.StreamFolders(os.path.join(scratch, "s")))
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MergingSessions") >= 2
+    before_shuffle = plan.split("Exchange hashpartitioning(user_name")[1]
+    assert "MergingSessions" in before_shuffle
