@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import components
-from quarry.llm.storage import stored
+from quarry.llm.storage import sent_if_small, stored
 from quarry.llm.words import in_batches, mix, ngram_codes, word_codes
 from quarry.sources.tables import load_table
 
@@ -29,7 +29,7 @@ from quarry.sources.tables import load_table
 FREQUENCY_BITS = 18
 _SLICES = 64
 # Bits of the set signature that bounds the difference of two sets from below.
-_SIGNATURE_WORDS = 16
+_SIGNATURE_WORDS = 8
 # Members of an n-gram's list that one task compares with each other.
 LIST_BLOCK = 4096
 
@@ -109,7 +109,7 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     np.arange(size)
                 first = first[np.lexsort((grams[first], order[first]))]
                 spread = mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-                bits = np.bincount((spread >> np.uint64(54)).astype(np.int64),
+                bits = np.bincount((spread >> np.uint64(55)).astype(np.int64),
                                    minlength=64 * _SIGNATURE_WORDS) & 1
                 sizes.append(size)
                 keys.append(spread.sum(dtype=np.uint64).tobytes()
@@ -246,8 +246,8 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
 
     likely = stored(_candidates(lists.withColumn("component", F.col("id")), percent, True),
                     "ngram-pairs")
-    # Texts are needed for the classes that share an n-gram with another in a likely way.
-    members = lists.select("id").distinct()
+    # Only classes that share an n-gram with another need their texts again.
+    members = sent_if_small(lists.select("id").distinct())
     texts = stored(documents.select(F.col("doc_id").cast("long").alias("id"),
                                     F.col("text").cast("binary").alias("text"))
                    .join(members, "id").dropDuplicates(["id"]), "ngram-texts")

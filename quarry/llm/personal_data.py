@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import sent_if_small, stored
 from quarry.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -218,7 +218,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
                                                   F.length("text"))))
     some = spans.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"),
                                                    F.col("spans").alias("_spans"))
-    return (documents.join(some, F.col("doc_id") == F.col("_id"), "left")
+    return (documents.join(sent_if_small(some), F.col("doc_id") == F.col("_id"), "left")
             .withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(cut))
             .select(*[F.col(f"`{c}`") for c in columns]))
 
