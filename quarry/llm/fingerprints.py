@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Parts of a fingerprint; the estimate's standard deviation is at most 1 / (2 sqrt(SAMPLES)).
-SAMPLES = 32
+SAMPLES = 64
 _DIGITS = 4
 WORD = r"[^\x20\x09-\x0D]+"
 

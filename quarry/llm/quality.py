@@ -167,7 +167,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame,
             yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
 
     # The chosen ids are as few as ``most`` allows.
-    rows = (documents.join(F.broadcast(chosen), "doc_id")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("text").cast("binary"), F.col("good").cast("int"), "doc_id")
             .repartition(1).sortWithinPartitions("doc_id").drop("doc_id")
             .mapInArrow(train, "model binary").collect())
@@ -194,7 +194,8 @@ def quality_scores(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFr
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], names)
 
     schema = kept.withColumn("score", F.lit(0.0)).schema
-    return kept.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(run, schema)
+    return documents.select(*[F.col(f"`{c}`") for c in kept.columns],
+                            F.col("text").cast("binary").alias("_bytes")).mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
