@@ -46,9 +46,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "mix-copies")
+    copies = stored(mix_sources(docs).where("copies > 0")
+                    .select("doc_id", F.col("copies").alias("_times")), "mix-copies")
     taken = (docs.join(sent_if_small(copies), "doc_id")
-             .withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+             .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))))
     return _same_columns(taken, docs)
 
 
