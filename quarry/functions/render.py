@@ -6,16 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PLAIN = "decimal(38,18)"
-
 
 def _plain_decimal(c: Column) -> Column:
-    # Shortest decimal form without exponent: 1.08E7 -> 10800000.0, 286.26 -> 286.26.
-    digits = c.try_cast(_PLAIN).cast("string")
-    trimmed = F.regexp_replace(digits, r"(\.\d*?)0+$", "$1")
-    plain = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c.cast("string")) \
-        .otherwise(F.coalesce(plain, c.cast("string")))
+    """The shortest decimal form with its exponent written out: 1.08E7 -> 10800000.0."""
+    text = c.cast("string")
+    number = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, first, rest = (F.regexp_extract(text, number, i) for i in (1, 2, 3))
+    power = F.regexp_extract(text, number, 4).try_cast("int")
+    rest = F.when(rest == "0", "").otherwise(rest)
+    large = F.concat(sign, first, F.rpad(rest, F.greatest(power, F.length(rest)), F.lit("0")))
+    point = F.length(sign) + 1 + power
+    tail = F.substr(large, point + 1)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    return (F.when(~text.rlike(number), text).when(power < 0, small)
+            .otherwise(F.concat(F.left(large, point), F.lit("."),
+                                F.when(tail == "", "0").otherwise(tail))))
 
 
 def plain_text(c: Column, data_type: T.DataType) -> Column:

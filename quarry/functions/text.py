@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,19 +29,25 @@ def split_commas(c: Column | str) -> Column:
     return F.split(_col(c), ",", -1)
 
 
-def split_csv_line(c: Column | str) -> Column:
-    """Split one CSV line into fields: commas inside double quotes do not split.
+def count_csv_fields(c: Column | str) -> Column:
+    """Fields of one CSV line: one more than its commas outside double quotes."""
+    # Quotes cut a line into pieces that lie outside and inside of them in turn.
+    outside = F.filter(F.split(_col(c), '"', -1), lambda piece, i: i % 2 == 0)
+    commas = F.transform(outside, lambda p: F.length(p) - F.length(F.replace(p, F.lit(","), F.lit(""))))
+    return F.aggregate(commas, F.lit(0), lambda total, n: total + n) + 1
+
+
+def split_csv_line(c: Column | str, fields: int) -> Column:
+    """The fields of a CSV line, or null unless it has exactly ``fields`` of them.
 
-    A field wrapped in double quotes loses them, and a doubled quote inside it becomes one.
+    Commas inside double quotes do not split. A field wrapped in double quotes loses them, and a
+    doubled quote inside it becomes one.
     """
-    raw = F.split(_col(c), _UNQUOTED_COMMA, -1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    names = [f"f{i}" for i in range(fields)]
+    parsed = F.from_csv(_col(c), ", ".join(f"{n} string" for n in names), {"escape": '"'})
+    return F.when(count_csv_fields(c) == fields,
+                  F.transform(F.array(parsed), lambda p: F.array(
+                      *[F.coalesce(p[n], F.lit("")) for n in names]))[0])
 
 
 def normalise(c: Column | str) -> Column:

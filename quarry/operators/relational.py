@@ -9,22 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order (pruned at the scan)."""
-    return df.select(*[F.col(n) for n in names])
-
-
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename every column by position."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(df.columns)} columns but {len(names)} names")
-    return df.toDF(*names)
-
-
 def columns_of_type(df: DataFrame, type_names: Sequence[str] | None = None,
                     exclude: Sequence[str] = ()) -> list[str]:
     """Names of columns whose type is numeric, or whose short type name is in ``type_names``."""
@@ -68,20 +56,15 @@ def head_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] = ()) -> D
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(list(keys))
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One of each set of identical rows. Hashing whole rows needs no sort, unlike a choice by key."""
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """For each key, the row that is greatest by ``order`` (compared left to right).
 
-    Planned as a hash aggregate with ``max_by``, so the winner is chosen map-side first and only
-    one row per key and partition is shuffled; no sort of the versions is needed.
+    ``max_by`` chooses a winner map-side first, so only one row per key and partition is shuffled.
     """
     rest = [c for c in df.columns if c not in keys]
     ranking = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import (split_commas, split_csv_line, split_on_spaces,
+from quarry.functions.text import (count_csv_fields, split_commas, split_csv_line, split_on_spaces,
                                    strip_double_quotes)
 
 
@@ -93,9 +93,11 @@ def strip_and_split_fields(df: DataFrame, text_col: str = "value", id_col: str =
     return df.select(F.col(id_col), F.posexplode(fields).alias("field_index", "field"))
 
 
-def parse_csv_fields(df: DataFrame, text_col: str = "value", drop_trailing_cr: bool = True) -> DataFrame:
-    """Add ``fields``: the line parsed as CSV (quoted commas kept, quotes removed)."""
+def parse_csv_fields(df: DataFrame, fields: int, text_col: str = "value",
+                     drop_trailing_cr: bool = True) -> DataFrame:
+    """Add ``n_fields``, the line's CSV fields (quoted commas do not split), and ``fields``, their
+    values without quotes if there are exactly ``fields`` of them, else null."""
     line = F.col(text_col)
     if drop_trailing_cr:
         line = F.regexp_replace(line, r"\r\z", "")
-    return df.withColumn("fields", split_csv_line(line))
+    return df.withColumns({"n_fields": count_csv_fields(line), "fields": split_csv_line(line, fields)})

@@ -30,12 +30,12 @@ def classify_airport_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid with exactly 12 fields whose first is an integer airport number.
     """
-    parsed = text.parse_csv_fields(lines, "value")
+    parsed = text.parse_csv_fields(lines, AIRPORT_FIELDS, "value")
     first = F.col("fields")[0]
     reason = (F.when(F.trim(F.regexp_replace("value", r"\r\z", "")) == "", F.lit("blank line"))
-              .when(F.size("fields") != AIRPORT_FIELDS,
-                    F.concat(F.lit("expected 12 fields, found "), F.size("fields").cast("string")))
-              .when(~first.rlike(r"^[+-]?[0-9]{1,18}$"), F.lit("airport number is not an integer")))
+              .when(F.col("n_fields") != AIRPORT_FIELDS,
+                    F.concat(F.lit("expected 12 fields, found "), F.col("n_fields").cast("string")))
+              .when(~first.rlike(r"^[+-]?[0-9]+$"), F.lit("airport number is not an integer")))
     return parsed.withColumn("reason", reason)
 
 
@@ -52,7 +52,8 @@ def airport_country_counts(spark: SparkSession, tables_dir: str,
      .write.mode("overwrite").parquet(path))
     valid = classified.where(F.col("reason").isNull()).select(
         F.col("fields")[COUNTRY_FIELD - 1].alias("country"),
-        F.col("fields")[0].cast("bigint").alias("airport_no"))
+        # Numbers may have any length; without sign and leading zeros, equal ones are equal texts.
+        F.regexp_replace(F.col("fields")[0], r"^\+?0*(?=[0-9])", "").alias("airport_no"))
     return valid.groupBy("country").agg(F.count(F.lit(1)).alias("n_lines"),
                                         F.count_distinct("airport_no").alias("n_airports"))
 

@@ -45,7 +45,7 @@ def balance_histogram_by_deposit(spark: SparkSession, tables_dir: str) -> DataFr
     """Ten-bin balance histogram (bins over all calls) split by normalised deposit outcome."""
     stored = _calls(spark, tables_dir).select("call_id", "balance", "deposit").where(
         F.col("balance").isNotNull())
-    calls = relational.dedupe_by_key(stored, ["call_id"])
+    calls = relational.drop_copies(stored)
     # Copies of a call are identical, so the bounds of the stored rows are those of the distinct
     # calls: one scalar subquery over the scan, with no de-duplicating shuffle.
     # Each bound is referenced once: every reference to a scalar subquery is planned anew.
@@ -59,8 +59,8 @@ def balance_histogram_by_deposit(spark: SparkSession, tables_dir: str) -> DataFr
 
 def deposit_rate_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised job: calls, term deposits and their share."""
-    calls = relational.dedupe_by_key(
-        _calls(spark, tables_dir).select("call_id", "job", "deposit"), ["call_id"])
+    calls = relational.drop_copies(
+        _calls(spark, tables_dir).select("call_id", "job", "deposit"))
     grouped = calls.groupBy(normalise("job").alias("job")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_if(normalise("deposit") == "yes").alias("n_yes"))
@@ -70,8 +70,8 @@ def deposit_rate_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deposit_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised month of last contact and contact channel: calls, term deposits and
     their share, to show when and how calls convert best. Each call counts once."""
-    calls = relational.dedupe_by_key(
-        _calls(spark, tables_dir).select("call_id", "month", "contact", "deposit"), ["call_id"])
+    calls = relational.drop_copies(
+        _calls(spark, tables_dir).select("call_id", "month", "contact", "deposit"))
     grouped = calls.groupBy(normalise("month").alias("month"),
                             normalise("contact").alias("contact")).agg(
         F.count(F.lit(1)).alias("n_calls"),
@@ -81,8 +81,8 @@ def deposit_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance deciles of distinct calls (values present in the data, rank error < 1%)."""
-    calls = relational.dedupe_by_key(
-        _calls(spark, tables_dir).select("call_id", "balance"), ["call_id"])
+    calls = relational.drop_copies(
+        _calls(spark, tables_dir).select("call_id", "balance"))
     calls = calls.where(F.col("balance").isNotNull())
     deciles = [round(0.1 * i, 1) for i in range(1, 10)]
     return approx.approx_quantiles(calls, "balance", deciles, 10000, "q")
@@ -127,15 +127,19 @@ def profile_calls(calls: DataFrame) -> DataFrame:
 
     Keeps the table in memory, reports the first five rows, the row count, a summary and the
     correlations of the integer columns and the kept schema; returns call_id and the 15 model
-    columns of every row. The caller owns the kept copy (``unpersist`` when done).
+    columns of every row. The kept copy is released after the reports.
     """
-    calls = calls.persist()
-    preview(calls, 5, "first calls")
-    note("calls", calls.count())
-    ints = [c for c in INTEGER_COLUMNS if c in calls.columns]
-    note("integer summary", [r.asDict() for r in profile.describe_numeric(calls, ints).collect()])
-    note("integer correlations",
-         [r.asDict() for r in profile.correlation_matrix(calls, ints).collect()])
+    held = calls.persist()
+    try:
+        preview(held, 5, "first calls")
+        note("calls", held.count())
+        measures = relational.select_by_type(relational.drop_columns(held, ["call_id"]), ["int"])
+        ints = measures.columns
+        note("integer summary", [r.asDict() for r in profile.describe_numeric(measures, ints).collect()])
+        note("integer correlations",
+             [r.asDict() for r in profile.correlation_matrix(measures, ints).collect()])
+    finally:
+        held.unpersist()
     kept = calls.select(F.col("call_id").cast("bigint"), *MODEL_COLUMNS)
     note("kept schema", kept.schema.simpleString())
     return kept

@@ -43,7 +43,7 @@ def flower_data(spark: SparkSession, tables_dir: str, seed: str, fraction: float
 
 def split_and_prepare(flowers: DataFrame, seed: str, fraction: float) -> FlowerData:
     """``flower_data`` for any frame with sample_id, the four measurements and species."""
-    flowers = relational.dedupe_by_key(flowers, ["sample_id"])
+    flowers = relational.drop_copies(flowers)
     complete = flowers.where(F.col("sep_len").isNotNull() & F.col("sep_wid").isNotNull()
                              & F.col("pet_len").isNotNull() & F.col("pet_wid").isNotNull())
     is_train = unit_hash(seed, "sample_id") < F.lit(fraction)
@@ -135,7 +135,7 @@ def flower_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_species_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised species and measurement: n, mean, sample stddev, min, max."""
-    flowers = relational.dedupe_by_key(_flowers(spark, tables_dir), ["sample_id"])
+    flowers = relational.drop_copies(_flowers(spark, tables_dir))
     return profile.grouped_stats(flowers, [normalise("species").alias("species")], MEASURES)
 
 

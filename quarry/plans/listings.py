@@ -63,7 +63,7 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     by_listing = _listings(spark, tables_dir).select("listing_id", "price", "updated_at") \
         .repartition("listing_id")
-    versions = relational.dedupe_by_key(by_listing, ["listing_id", "updated_at"])
+    versions = relational.drop_copies(by_listing)
     previous = F.lag("price").over(Window.partitionBy("listing_id").orderBy("updated_at"))
     flagged = versions.withColumn("_cut", F.coalesce(F.col("price") < previous, F.lit(False)))
     per_listing = flagged.groupBy("listing_id").agg(
@@ -92,19 +92,23 @@ def preview_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_listings(listings: DataFrame) -> DataFrame:
     """Profile loaded listings; returns the numeric summary.
 
-    Keeps the table in memory and reports a transposed preview of the first five rows, each
+    Keeps the table in memory while it reports a transposed preview of the first five rows, each
     column's name and type, the correlation matrix and the histogram of each numeric column.
-    Rows: position, column_name, n, mean, stddev, min_value, max_value. The caller owns the
-    kept copy.
+    Rows: position, column_name, n, mean, stddev, min_value, max_value.
     """
-    listings = listings.persist()
-    order = [c for c in ["listing_id", "updated_at"] if c in listings.columns]
-    note("preview", [r.asDict() for r in profile.preview_transposed(listings, order, 5).collect()])
-    note("columns", [(f.name, f.dataType.simpleString()) for f in listings.schema.fields])
-    numeric = [c for c in NUMERIC if c in listings.columns]
-    note("correlations", [r.asDict() for r in profile.correlation_matrix(listings, numeric).collect()])
-    note("histograms", [r.asDict() for r in profile.column_histograms(listings, numeric, 10).collect()])
-    return profile.describe_numeric(listings, numeric)
+    held = listings.persist()
+    try:
+        order = [c for c in ["listing_id", "updated_at"] if c in held.columns]
+        note("preview", [r.asDict() for r in profile.preview_transposed(held, order, 5).collect()])
+        note("columns", [(f.name, f.dataType.simpleString()) for f in held.schema.fields])
+        numeric = [c for c in NUMERIC if c in held.columns]
+        note("correlations", [r.asDict() for r in profile.correlation_matrix(held, numeric).collect()])
+        note("histograms", [r.asDict() for r in profile.column_histograms(held, numeric, 10).collect()])
+        summary = profile.describe_numeric(held, numeric)
+        # One row for each column.
+        return listings.sparkSession.createDataFrame(summary.collect(), summary.schema)
+    finally:
+        held.unpersist()
 
 
 def listing_profile_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -17,7 +17,10 @@ from quarry.streaming.sources import table_glob
 
 # Version of the jobs' state and output layout. A checkpoint only resumes a query with the same
 # stateful operators, so a change to them takes a new version, and with it new folders.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
+
+# Files taken in by one micro-batch. A failed job starts again at its last committed batch.
+FILES_PER_BATCH = 256
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> jobs.StreamFolders:
@@ -34,7 +37,8 @@ def click_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The de-duplicated click table (one row per click_id), stored by event date."""
     source = table_glob(tables_dir, "clickstream")
     folders = _folders(spark, "click_log_ingest", source)
-    _run(jobs.start_click_log_ingest(spark, source, folders))
+    _run(jobs.start_click_log_ingest(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.click_log_result(spark, folders)
 
 
@@ -42,7 +46,8 @@ def click_category_counts_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Running distinct-click counts per category: category, n_clicks."""
     source = table_glob(tables_dir, "clickstream")
     folders = _folders(spark, "click_category_counts", source)
-    _run(jobs.start_click_category_counts(spark, source, folders))
+    _run(jobs.start_click_category_counts(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.click_category_counts_result(spark, folders)
 
 
@@ -50,7 +55,8 @@ def click_hourly_channel_windows(spark: SparkSession, tables_dir: str) -> DataFr
     """Clicks per channel and hourly window: channel, window_start, window_end, n_clicks."""
     source = table_glob(tables_dir, "clickstream")
     folders = _folders(spark, "hourly_channel_windows", source)
-    _run(jobs.start_hourly_channel_windows(spark, source, folders))
+    _run(jobs.start_hourly_channel_windows(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.hourly_channel_windows_result(spark, folders)
 
 
@@ -58,7 +64,8 @@ def click_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click sessions per user: user_name, session_start, session_end, n_clicks."""
     source = table_glob(tables_dir, "clickstream")
     folders = _folders(spark, "user_sessions", source)
-    _run(jobs.start_user_sessions(spark, source, folders))
+    _run(jobs.start_user_sessions(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.user_sessions_result(spark, folders)
 
 
@@ -66,7 +73,8 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over streamed lines: word, n."""
     source = table_glob(tables_dir, "passages")
     folders = _folders(spark, "word_count", source)
-    _run(jobs.start_word_count(spark, source, folders))
+    _run(jobs.start_word_count(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.word_count_result(spark, folders)
 
 
@@ -74,7 +82,8 @@ def bank_call_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, normalised call table (one row per call_id)."""
     source = table_glob(tables_dir, "bank_calls")
     folders = _folders(spark, "bank_call_ingest", source)
-    _run(jobs.start_bank_call_ingest(spark, source, folders))
+    _run(jobs.start_bank_call_ingest(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
     return jobs.bank_call_result(spark, folders)
 
 
@@ -83,7 +92,8 @@ def listing_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_glob(tables_dir, "listings")
     folders = _folders(spark, "listing_status_upsert", source)
     table = jobs.listing_table(spark, folders)
-    _run(jobs.start_upsert(spark, source, schemas.LISTINGS, table, folders, "listing_status_upsert"))
+    _run(jobs.start_upsert(spark, source, schemas.LISTINGS, table, folders, "listing_status_upsert",
+                           max_files_per_trigger=FILES_PER_BATCH))
     return table.read(spark, ["listing_id", "location", "price", "bedrooms", "bathrooms",
                               "size_sqft", "price_per_sqft", "status", "updated_at"])
 
@@ -94,7 +104,7 @@ def market_points_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = _folders(spark, "market_points_upsert", source)
     table = jobs.market_table(spark, folders)
     _run(jobs.start_upsert(spark, source, schemas.MARKET_POINTS, table, folders,
-                           "market_points_upsert"))
+                           "market_points_upsert", max_files_per_trigger=FILES_PER_BATCH))
     return table.read(spark, ["region", "month", "point_id", "unemployment_rate",
                               "stock_index_price", "published_at"])
 

@@ -38,8 +38,10 @@ def task_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write every slice of the task log to its own file, then read the folder back."""
     out = folder or work_path(spark, "task_export", fresh_tag())
-    export_slices(_tasks(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    tasks = _tasks(spark, tables_dir)
+    if not export_slices(tasks, out):
+        return tasks.limit(0)
+    return spark.read.schema(tasks.schema).parquet(out)
 
 
 # Reference SQL (DuckDB) of the jobs above.

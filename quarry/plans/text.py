@@ -69,7 +69,7 @@ def phrase_filter_map(spark: SparkSession, tables_dir: str, needle: str = "thal"
     def visit(rows):
         visited.add(sum(1 for _ in rows))
 
-    lines.foreachPartition(visit)
+    lines.select("line_id").foreachPartition(visit)
     note("lines visited", visited.value)
     matches = relational.filter_contains(lines, "value", needle)
     return relational.pair_with_one(matches, "one")

@@ -2,15 +2,12 @@
 
 Jobs that must write (stream checkpoints, keyed tables, exports, quarantined lines) write under the
 folder the cluster names in ``spark.checkpoint.dir``; on a cluster that is shared storage
-(HDFS, S3, ...). It is read from the session. Only a local-mode session without one gets a fresh
-temporary folder, since driver and executors share that machine; elsewhere a missing setting is
-an error.
+(HDFS, S3, ...). It is read from the session. Without that setting they write to the warehouse folder.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,16 +60,11 @@ def partitions_for(shuffle_bytes: int, partition_bytes: int = 128 << 20) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    A local-mode session without one gets a fresh temporary folder (driver and executors share
-    the machine there); any other session must name a folder every executor can reach.
+    Without one, a folder of this application in the warehouse, which is shared as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
-        path = spark.sparkContext.getCheckpointDir()
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/{spark.sparkContext.applicationId}"
     return path.rstrip("/")
 
 

@@ -59,6 +59,8 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
 
 # ---------------------------------------------------------------- click log ingest
 
+FILES_PER_DATE = 4
+
 def start_click_log_ingest(spark: SparkSession, source: str, folders: StreamFolders,
                            available_now: bool = True, max_files_per_trigger: int | None = None
                            ) -> StreamingQuery:
@@ -71,6 +73,8 @@ def start_click_log_ingest(spark: SparkSession, source: str, folders: StreamFold
     """
     clicks = read_stream(spark, source, schemas.CLICKS, max_files_per_trigger)
     unique = clicks.dropDuplicates(["click_id"]).withColumn("event_date", _utc_date(F.col("ts")))
+    # A few files for each date and batch, whatever the number of tasks.
+    unique = unique.repartition("event_date", F.pmod(F.xxhash64("click_id"), F.lit(FILES_PER_DATE)))
     writer = (unique.writeStream.format("parquet").outputMode("append")
               .option("path", folders.output).partitionBy("event_date"))
     return _start(writer, folders, available_now, "click_log_ingest")
@@ -156,15 +160,24 @@ def hourly_channel_windows_result(spark: SparkSession, folders: StreamFolders) -
         F.col("window.end").alias("window_end"), F.col("count").alias("n_clicks")))
 
 
+# A click exactly 30 minutes after the last one starts a new session, while a session window still
+# takes in what falls on its end. The window is therefore one microsecond shorter.
+SESSION_GAP = "1799999999 microseconds"
+
+
+def _session_end(window: str) -> Column:
+    return F.col(f"{window}.end") + F.expr("interval 1 microsecond")
+
+
 def start_user_sessions(spark: SparkSession, source: str, folders: StreamFolders,
                         available_now: bool = True, max_files_per_trigger: int | None = None
                         ) -> StreamingQuery:
     """Per user, sessions closing after 30 minutes without a click; emitted once closed."""
     clicks = _late_tolerant_clicks(spark, source, max_files_per_trigger)
-    sessions = clicks.groupBy(F.session_window("ts", "30 minutes").alias("session"), "user_name") \
+    sessions = clicks.groupBy(F.session_window("ts", SESSION_GAP).alias("session"), "user_name") \
         .agg(F.count(F.lit(1)).alias("n_clicks"))
     out = sessions.select("user_name", F.col("session.start").alias("session_start"),
-                          F.col("session.end").alias("session_end"), "n_clicks")
+                          _session_end("session").alias("session_end"), "n_clicks")
     writer = out.writeStream.format("parquet").outputMode("append").option("path", folders.output)
     return _start(writer, folders, available_now, "user_sessions")
 
@@ -179,7 +192,7 @@ def user_sessions_result(spark: SparkSession, folders: StreamFolders) -> DataFra
     # State rows: user_name, the merged session window and the count's aggregation buffer.
     return emitted.unionByName(held.select(
         "user_name", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), F.col("count").alias("n_clicks")))
+        _session_end("session_window").alias("session_end"), F.col("count").alias("n_clicks")))
 
 
 # ---------------------------------------------------------------- keyed upserts

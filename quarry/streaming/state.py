@@ -23,11 +23,8 @@ def open_state(spark: SparkSession, checkpoint: str, operator_name: str) -> Data
 
     Key and value fields are flattened into columns (a name in both appears once).
     """
-    try:
-        op = _operator_id(spark, checkpoint, operator_name)
-    except Exception:  # no batch committed yet
-        return None
-    if op is None:
+    op = _operator_id(spark, checkpoint, operator_name)
+    if op is None:  # no batch committed yet
         return None
     state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
     key_fields = [f.name for f in state.schema["key"].dataType.fields]

@@ -1,6 +1,7 @@
 """Model jobs beat the majority-label baseline on their held-out rows, and their outputs keep
 the shape they promise (one row per test row, predictions from the scores)."""
 
+import hashlib
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from quarry.models import classification as clf
 from quarry.plans import deposit_models, flowers
+from tests.compare import duck
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,15 @@ def _accuracy_and_majority(rows, label="label"):
     return correct / n, max(counts.values()) / n
 
 
+def _held_out(tables):
+    """Ids and labels of the calls that an MD5 split keeps from training."""
+    rows = duck(tables, "SELECT DISTINCT call_id, lower(trim(deposit)) = 'yes' FROM bank_calls "
+                        "WHERE age IS NOT NULL AND balance IS NOT NULL")
+    seed, share = deposit_models.SPLIT_SEED, deposit_models.TRAIN_FRACTION
+    return {i: float(yes) for i, yes in rows
+            if int(hashlib.md5(f"{seed}:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 >= share}
+
+
 @pytest.mark.parametrize("job,threshold", [
     (deposit_models.bank_logistic_regression, 0.5),
     (deposit_models.bank_boosted_trees, 0.5),
@@ -32,6 +43,7 @@ def _accuracy_and_majority(rows, label="label"):
 def test_deposit_models_beat_majority(spark, sf001, job, threshold):
     rows = job(spark, sf001).collect()
     assert len({r["call_id"] for r in rows}) == len(rows)
+    assert {r["call_id"]: float(r["label"]) for r in rows} == _held_out(sf001)
     assert all(r["prediction"] == int(r["score"] > threshold) for r in rows)
     accuracy, majority = _accuracy_and_majority(rows)
     if job is deposit_models.bank_linear_svm:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from quarry.plans import bank, clicks, listings, text
+from quarry.plans import bank, clicks, listings, tasks, text
 from quarry.streaming import jobs
 from quarry.streaming.sources import table_glob
 
@@ -59,3 +59,18 @@ def test_sessions_merge_locally_before_the_shuffle_by_user(spark, data_root, scr
     assert plan.count("MergingSessions") >= 2
     before_shuffle = plan.split("Exchange hashpartitioning(user_name")[1]
     assert "MergingSessions" in before_shuffle
+
+
+def test_export_of_an_empty_table_is_empty(spark, data_root, scratch):
+    stored = spark.read.parquet(f"{data_root}/sf0.001/task_log.parquet")
+    stored.limit(0).write.parquet(f"{scratch}/task_log.parquet")
+    got = tasks.partition_export(spark, scratch)
+    assert got.columns == stored.columns and got.count() == 0
+
+
+def test_profiles_release_their_copies(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    bank.bank_profile(spark, tables).count()
+    listings.listing_profile(spark, tables).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

@@ -1,8 +1,11 @@
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.binning import equal_width_bin
+from quarry.functions.render import plain_text
 from quarry.operators import profile
 from tests.compare import assert_same
 
@@ -14,6 +17,29 @@ def test_bins_are_exact_at_edges(spark):
     assert [r["b"] for r in got] == [0, 3, 6, 9, 9, None]
 
 
+@pytest.mark.parametrize("unit", ["1e-13", "1", "1e20", "1e300"])
+def test_bins_do_not_depend_on_magnitude(spark, unit):
+    values = [float(f"{i}{unit[1:] or 'e0'}") for i in range(11)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.select(equal_width_bin(F.col("v"), F.lit(values[0]), F.lit(values[-1]), 10).alias("b"))
+    assert [r["b"] for r in got.collect()] == [*range(10), 9]
+
+
+def test_large_whole_numbers_bin_exactly(spark):
+    top = 9223372036854775807
+    df = spark.createDataFrame([(0,), (top // 10,), (top // 10 + 1,), (top,)], "v bigint")
+    got = df.select(equal_width_bin(F.col("v"), F.lit(0), F.lit(top), 10).alias("b")).collect()
+    assert [r["b"] for r in got] == [0, 0, 1, 9]
+
+
+def test_numbers_are_written_without_exponent(spark):
+    cases = {1e20: "100000000000000000000.0", 1e-19: "0.0000000000000000001", -1.25e-5: "-0.0000125",
+             1.2345678e7: "12345678.0", -1.23456789e7: "-12345678.9", 0.0: "0.0", 286.26: "286.26"}
+    df = spark.createDataFrame([(v,) for v in cases], "v double")
+    got = df.select(plain_text(F.col("v"), T.DoubleType()).alias("t")).collect()
+    assert [r["t"] for r in got] == list(cases.values())
+
+
 def test_constant_column_bins_to_zero(spark):
     df = spark.createDataFrame([(5,), (5,)], "v int")
     got = df.select(equal_width_bin(F.col("v"), F.lit(5), F.lit(5), 10).alias("b")).collect()
@@ -51,9 +77,9 @@ def test_share_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([("a",)] * 1 + [("b",)] * 15, "s string")
     got = {r["s"]: r["share_pct"] for r in profile.share_of_total(df, "s").collect()}
     assert got == {"a": 6.3, "b": 93.8}
-    three = spark.createDataFrame([("x",)] * 300 + [("y",)] * 500 + [(None,)] * 700, "s string")
+    three = spark.createDataFrame([("x",)] * 90 + [("y",)] * 60 + [(None,)] * 70, "s string")
     got = {r["s"]: r["share_pct"] for r in profile.share_of_total(three, "s").collect()}
-    assert got == {"x": 20.0, "y": 33.3, None: 46.7}
+    assert got == {"x": 40.9, "y": 27.3, None: 31.8}
 
 
 def test_preview_text_forms(spark):

@@ -129,3 +129,28 @@ def test_restarted_event_time_jobs(spark, tables, scratch, start, result, sql):
                              result)
     kept = _kept_clicks(tables, os.path.join(scratch, "kept"))
     assert_same(got, duck(kept, sql))
+
+
+def test_a_session_ends_after_exactly_thirty_minutes(spark, scratch):
+    # Made-up clicks: gaps of 30 minutes, of one microsecond less, and an old user whose sessions close.
+    start = datetime.datetime(2026, 1, 5, 8, 0, tzinfo=datetime.timezone.utc)
+    gap, tick = datetime.timedelta(minutes=30), datetime.timedelta(microseconds=1)
+    times = {"apart": [start, start + gap], "joined": [start, start + gap - tick]}
+    later = {f"late {u}": [t + datetime.timedelta(days=30) for t in ts] for u, ts in times.items()}
+    folders = jobs.StreamFolders(f"{scratch}/job")
+    number = 0
+    for part in (times, later):
+        rows = []
+        for user, moments in part.items():
+            for t in moments:
+                number += 1
+                rows.append((number, user, "c", "p", "Web", t, t))
+        (spark.createDataFrame(rows, schemas.CLICKS).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/clicks"))
+        jobs.start_user_sessions(spark, f"{scratch}/clicks", folders).awaitTermination()
+    got = {}
+    for r in jobs.user_sessions_result(spark, folders).collect():
+        got.setdefault(r["user_name"], []).append((r["session_end"] - r["session_start"], r["n_clicks"]))
+    for prefix in ("", "late "):
+        assert got[prefix + "apart"] == [(gap, 1), (gap, 1)]
+        assert got[prefix + "joined"] == [(2 * gap - tick, 2)]

@@ -112,3 +112,16 @@ def test_word_line_ranges_reassemble_word_groups(spark):
         rows.sort()
         ids = [i for _, chunk, _ in rows for i in chunk]
         assert (ids, sum(n for _, _, n in rows)) == whole[word]
+
+
+def test_odd_airport_lines_are_counted_or_set_aside(spark, scratch):
+    # Made-up lines: a very long number, one with a sign, and far too many quoted fields.
+    rest = ',"A, b","C","Land","","X",1,2,3,4,"E","Z"'
+    lines = [(1, "9223372036854775807" + rest), (2, "+9223372036854775807" + rest),
+             (3, ",".join(['"x"'] * 100_000)), (4, "12a" + rest)]
+    df = spark.createDataFrame(lines, "line_id long, value string")
+    df.write.parquet(f"{scratch}/airport_lines.parquet")
+    got = airports.airport_country_counts(spark, scratch, f"{scratch}/aside").collect()
+    assert [tuple(r) for r in got] == [("Land", 2, 1)]
+    aside = {r["line_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/aside").collect()}
+    assert aside == {3: "expected 12 fields, found 100000", 4: "airport number is not an integer"}
