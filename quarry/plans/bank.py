@@ -3,7 +3,7 @@ appear twice as identical rows; category values may differ in case or surroundin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.binning import equal_width_bin
@@ -79,6 +79,47 @@ def deposit_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.withColumn("yes_rate", F.col("n_yes") / F.col("n_calls"))
 
 
+def deposit_rate_by_campaign_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, term deposits and their share by the contacts made in the campaign, to show when
+    further calls stop paying off. Each call counts once."""
+    calls = relational.drop_copies(_calls(spark, tables_dir).select("call_id", "campaign", "deposit"))
+    grouped = calls.groupBy("campaign").agg(F.count(F.lit(1)).alias("n_calls"),
+                                            F.count_if(normalise("deposit") == "yes").alias("n_yes"))
+    return grouped.withColumn("yes_rate", F.col("n_yes") / F.col("n_calls"))
+
+
+def bank_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside 1.5 quartile ranges in each integer column, to decide which ones to clip.
+
+    Quartiles are exact: the smallest value that at least a quarter (or three) of the values do not
+    exceed. A column without values has counts of 0 and nulls elsewhere. Each call counts once.
+    """
+    calls = _calls(spark, tables_dir)
+    names = relational.columns_of_type(calls, ["int"])
+    calls = relational.drop_copies(calls.select("call_id", *names))
+    values = calls.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                      F.col(c).alias("value")) for c in names]))) \
+        .where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("k"))
+    up_to = F.sum("k").over(Window.partitionBy("column_name").orderBy("value"))
+    total = F.sum("k").over(Window.partitionBy("column_name"))
+    ranked = values.withColumns({"up_to": up_to, "n": total})
+    fences = ranked.groupBy("column_name").agg(
+        F.max("n").alias("n"), F.min(F.when(4 * F.col("up_to") >= F.col("n"), F.col("value"))).alias("q1"),
+        F.min(F.when(4 * F.col("up_to") >= 3 * F.col("n"), F.col("value"))).alias("q3"))
+    reach = 1.5 * (F.col("q3").cast("double") - F.col("q1"))
+    fences = fences.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+    # One row for each column on the broadcast sides.
+    outside = values.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
+        F.sum(F.when(F.col("value") < F.col("lower_fence"), F.col("k")).otherwise(0)).alias("n_low"),
+        F.sum(F.when(F.col("value") > F.col("upper_fence"), F.col("k")).otherwise(0)).alias("n_high"))
+    every = spark.createDataFrame([(c,) for c in names], "column_name string")
+    none = F.lit(0).cast("long")
+    return (every.join(fences, "column_name", "left").join(outside, "column_name", "left")
+            .select("column_name", F.coalesce("n", none).alias("n"), "q1", "q3", "lower_fence",
+                    "upper_fence", F.coalesce("n_low", none).alias("n_low"),
+                    F.coalesce("n_high", none).alias("n_high")))
+
+
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance deciles of distinct calls (values present in the data, rank error < 1%)."""
     calls = relational.drop_copies(
@@ -216,6 +257,22 @@ SELECT lower(trim(month)) AS month, lower(trim(contact)) AS contact, count(*) AS
 FROM c GROUP BY 1, 2
 """
 
+DEPOSIT_RATE_BY_CAMPAIGN_CONTACTS_SQL = """
+SELECT campaign, count(*) AS n_calls, count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') AS n_yes,
+       count(*) FILTER (WHERE lower(trim(deposit)) = 'yes') / count(*) AS yes_rate
+FROM (SELECT DISTINCT call_id, campaign, deposit FROM bank_calls) GROUP BY 1
+"""
+
+BANK_OUTLIER_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count(x) AS n, any_value(q1) AS q1, any_value(q3) AS q3,
+       any_value(q1 - 1.5 * (q3 - q1)) AS lower_fence, any_value(q3 + 1.5 * (q3 - q1)) AS upper_fence,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1)) AS n_low,
+       count(*) FILTER (WHERE x > q3 + 1.5 * (q3 - q1)) AS n_high
+FROM (SELECT DISTINCT call_id, {c} AS x FROM bank_calls),
+     (SELECT quantile_disc(x, 0.25) AS q1, quantile_disc(x, 0.75) AS q3
+      FROM (SELECT DISTINCT call_id, {c} AS x FROM bank_calls))
+""" for c in INTEGER_COLUMNS)
+
 DEPOSIT_AUC_SQL = """
 WITH s AS (SELECT CAST(duration AS DOUBLE) AS score,
                   count(*) FILTER (WHERE deposit = 'yes') AS pos,

@@ -83,6 +83,16 @@ def flower_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _labelled(_predict(spark, tables_dir, clf.random_forest()))
 
 
+def flower_tree_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measurement's share of the impurity that the ten-tree forest removes: feature, importance."""
+    train = flower_data(spark, tables_dir, "42", 0.7).train.persist()
+    try:
+        shares = clf.random_forest().fit(train).featureImportances.toArray().tolist()
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(list(zip(MEASURES, shares)), "feature string, importance double")
+
+
 def flower_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out species by multinomial naive Bayes on a 60/40 split (seed '1234')."""
     return _labelled(_predict(spark, tables_dir, clf.naive_bayes(), "1234", 0.6))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalise
@@ -35,6 +35,26 @@ def task_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   "n_tasks", "share_pct")
 
 
+def task_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks opened, closed and still open per team and UTC day on which any opened or closed.
+
+    A task that is done or cancelled closed at its last update; all others stay open.
+    """
+    day = lambda ts: F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    closed = F.coalesce(normalise("status").isin("done", "cancelled"), F.lit(False))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    moves = F.array(
+        F.struct(day("created_at").alias("day"), one.alias("opened"), none.alias("closed")),
+        F.struct(F.when(closed, day(F.greatest("created_at", "updated_at"))).alias("day"),
+                 none.alias("opened"), one.alias("closed")))
+    days = (_tasks(spark, tables_dir).select("team", F.inline(moves)).where("day is not null")
+            .groupBy("team", "day").agg(F.sum("opened").alias("n_opened"),
+                                        F.sum("closed").alias("n_closed")))
+    # The running total goes over one row for each day of a team.
+    so_far = Window.partitionBy("team").orderBy("day")
+    return days.withColumn("n_open", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))
+
+
 def partition_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write every slice of the task log to its own file, then read the folder back."""
     out = folder or work_path(spark, "task_export", fresh_tag())
@@ -56,6 +76,17 @@ SELECT team, lower(trim(status)) AS status, count(*) AS n_tasks, sum(hours) AS t
 FROM task_log GROUP BY 1, 2
 """
 
+TASK_BACKLOG_BY_DAY_SQL = """
+WITH m AS (SELECT team, CAST(created_at AS DATE) AS day, 1 AS opened, 0 AS closed FROM task_log
+           UNION ALL
+           SELECT team, CAST(greatest(created_at, updated_at) AS DATE), 0, 1 FROM task_log
+           WHERE lower(trim(status)) IN ('done', 'cancelled')),
+     d AS (SELECT team, day, CAST(sum(opened) AS BIGINT) AS n_opened,
+                  CAST(sum(closed) AS BIGINT) AS n_closed FROM m GROUP BY 1, 2)
+SELECT team, day, n_opened, n_closed,
+       CAST(sum(n_opened - n_closed) OVER (PARTITION BY team ORDER BY day) AS BIGINT) AS n_open FROM d
+"""
+
 TASK_STATUS_SHARE_SQL = """
 WITH g AS (SELECT status, count(*) AS n_tasks FROM task_log GROUP BY status),
      t AS (SELECT CAST(sum(n_tasks) AS BIGINT) AS total FROM g)

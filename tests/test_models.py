@@ -83,6 +83,13 @@ def test_flower_trees_beat_majority(spark, sf001, job):
     assert accuracy > majority
 
 
+def test_petals_tell_the_species_apart(spark, sf001):
+    shares = {r["feature"]: r["importance"]
+              for r in flowers.flower_tree_feature_importance(spark, sf001).collect()}
+    assert list(shares) == flowers.MEASURES and sum(shares.values()) == pytest.approx(1)
+    assert min(shares.values()) >= 0 and shares["pet_len"] + shares["pet_wid"] > 0.5
+
+
 def test_flower_classifiers_share_one_split(spark, sf001):
     tree_rows = flowers.flower_decision_tree(spark, sf001).collect()
     _, majority = _accuracy_and_majority(tree_rows, "label_index")
