@@ -224,7 +224,8 @@ def score_texts(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by smoothed word frequencies alone) and score (by the
-    whole model). A null text counts as empty: it has only an end. An empty table gives no rows.
+    whole model). A null text counts as empty: it has only an end. An empty table gives no rows. Every
+    row is scored and counted by itself, also if it repeats another or has no doc_id.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
@@ -237,7 +238,7 @@ def score_texts(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
     found = stored(_looked_up(blocks, totals.where("block >= 0"), count, tokens, vocabulary),
                    "text-cells")
-    weights = learn_weights(_summed(found.where("doc_id is null")))
+    weights = learn_weights(_summed(found.where("n_tokens is null")))
     gains = np.append(np.log10(weights * _ratios() + 1 - weights).ravel(), 0.0)
     gain = documents.sparkSession.sparkContext.broadcast(gains)
 
@@ -251,7 +252,7 @@ def score_texts(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
                 [*batch.columns[:4], pa.array([tokens] * len(base), pa.int64()), base, scores],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return found.where("doc_id is not null").mapInArrow(
+    return found.where("n_tokens is not null").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 

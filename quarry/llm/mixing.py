@@ -162,12 +162,14 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
     """How often the mix takes each document: doc_id, size, source_size, target and ``copies``.
 
     ``size`` counts the words of the whole text, none if it is null. Documents without words are not
-    taken; nor is anything taken from an empty table.
+    taken; nor is anything taken from an empty table. Rows that share a doc_id count as one document, and
+    so do those without one.
     """
     sizes = stored(documents.select(
         "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "mix-sizes")
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        .groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("one"))
+        .select("doc_id", "one.source", "one.size"), "mix-sizes")
     targets = source_targets(sizes, weights, most_repeats)
     wanted = stored(sizes.alias("d").join(targets.alias("t"),
                                           F.col("d.source").eqNullSafe(F.col("t.source")))

@@ -224,10 +224,11 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     Returns one row for each row of ``documents``: doc_id, n_shingles (the size of its set) and
     component_id, the smallest doc_id that links lead to, its own included. A document of fewer than
     ``n`` words has its whole sequence as its only n-gram. One without words, or with a null text,
-    has none and is linked with nothing. Only doc_id and text are read.
+    has none and is linked with nothing. Nor are rows without a doc_id, unless their set equals that of
+    a document that has one. Only doc_id and text are read.
     """
     profiles = stored(_profiles(documents, n, percent), "ngram-profiles")
-    classes = (profiles.where("n_shingles > 0").groupBy("set_key")
+    classes = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"),
                     F.first("prefix").alias("prefix"), F.first("signature").alias("signature")))
     classes = stored(classes, "ngram-classes")

@@ -123,7 +123,7 @@ def _describe(text: str, kind: int, start: int, end: int, fixed: bool) -> tuple[
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``found``, all candidates of the whole text; a null text has none."""
+    """``doc_id``, ``text_code`` and ``found``, all candidates of the whole text; a null one has none."""
     found = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()),
                                 ("fixed", pa.bool_()), ("votes", pa.int32()),
                                 ("features", pa.int32())]))
@@ -141,11 +141,12 @@ def find_candidates(documents: DataFrame) -> DataFrame:
                             spans.append(dict(zip(("kind", "start", "end"), span), fixed=fixed,
                                               votes=votes, features=features))
                 rows.append(spans)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, found)],
-                                             ["doc_id", "found"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(rows, found)],
+                ["doc_id", "text_code", "found"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, found array<struct<kind:int,start:long,end:long,fixed:boolean,"
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_code long, found array<struct<kind:int,start:long,end:long,fixed:boolean,"
              "votes:int,features:int>>")
 
 
@@ -189,13 +190,14 @@ def train_span_classifier(candidates: DataFrame) -> dict[int, float]:
 def personal_spans(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, fixed) of all personal data, in order.
 
-    Places count characters from 0; the end is exclusive. Every document is returned.
+    Places count characters from 0; the end is exclusive. Every row is returned, repeated ones and those
+    without a doc_id too. ``text_code`` is a hash of the text, which tells ``redact`` whose spans they are.
     """
     candidates = stored(find_candidates(documents), "personal-candidates")
     personal = [f for f, p in train_span_classifier(candidates).items() if p >= threshold]
     names = F.array(*map(F.lit, KINDS))
     keep = F.filter("found", lambda s: s["fixed"] | s["features"].isin(personal))
-    return candidates.select("doc_id", F.transform(F.sort_array(keep), lambda s: F.struct(
+    return candidates.select("doc_id", "text_code", F.transform(F.sort_array(keep), lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         s["fixed"].alias("fixed"))).alias("spans"))
 
@@ -203,7 +205,8 @@ def personal_spans(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with each personal span replaced by its kind in angle brackets.
 
-    Texts without personal data stay as they are, null ones included.
+    Texts without personal data stay as they are, null ones included. Equal texts have equal spans, so
+    the spans are looked up by text and rows may repeat.
     """
     columns = documents.columns
     cut = F.aggregate(
@@ -216,10 +219,10 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
             x["end"].alias("at"))),
         lambda s: F.concat(s["text"], F.substring(F.col("text"), (s["at"] + 1).cast("int"),
                                                   F.length("text"))))
-    some = spans.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"),
-                                                   F.col("spans").alias("_spans"))
-    return (documents.join(sent_if_small(some), F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(cut))
+    some = (spans.where(F.size("spans") > 0).groupBy(F.col("text_code").alias("_code"))
+            .agg(F.first("spans").alias("_spans")))
+    return (documents.join(sent_if_small(some), F.xxhash64("text") == F.col("_code"), "left")
+            .withColumn("text", F.when(F.col("_code").isNull(), F.col("text")).otherwise(cut))
             .select(*[F.col(f"`{c}`") for c in columns]))
 
 

@@ -33,24 +33,28 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """One row for each candidate of each whole text: doc_id, path, n, start, value, before, after.
 
     ``n`` counts a text's candidates and ``start`` its characters, both from 0. Null and empty texts
-    have none.
+    have none. A repeated row has its own findings.
     """
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     # The pieces between candidates hold the words around each one.
     found = (documents.where(F.col("text").rlike(CANDIDATE))
-             .select("doc_id", F.col(path).alias("path"), values.alias("values"),
+             .select("doc_id", F.col(path).alias("path"), F.xxhash64("text").alias("same"),
+                     values.alias("values"),
                      F.split("text", CANDIDATE, -1).alias("between")))
-    each = found.select("doc_id", "path", F.posexplode(F.arrays_zip(
+    each = found.select("doc_id", "path", "same", F.posexplode(F.arrays_zip(
         "values", F.transform("between", lambda b: F.right(b, F.lit(AROUND))).alias("before"),
         F.slice(F.transform("between", lambda b: F.left(b, F.lit(AROUND))), F.lit(2),
                 F.size("values")).alias("after"),
         F.transform("between", F.length).alias("gap"))).alias("n", "one"))
-    before_it = "partition by doc_id order by n rows between unbounded preceding and current row"
+    # Rows that repeat a text have the same places, so their sum is shared among them.
+    places = "over (partition by doc_id, same order by n range between {} and current row)"
     return (each.where("one.values is not null")
             .select("doc_id", "path", "n", F.col("one.values").alias("value"), "one.before",
-                    "one.after", "one.gap")
-            .withColumn("start", F.expr(f"sum(gap + length(value)) over ({before_it})")
-                        - F.length("value")).drop("gap"))
+                    "one.after", "one.gap", "same")
+            .withColumn("start", F.expr(
+                f"sum(gap + length(value)) {places.format('unbounded preceding')} "
+                f"div count(*) {places.format('current row')}") - F.length("value"))
+            .drop("gap", "same"))
 
 
 def _share(pattern: str, of: Column) -> Column:

@@ -185,20 +185,24 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that
     links lead to, its own included) and kept (whether that is its own). Vectors that are null or zero,
-    hold a null or non-finite number or differ in length from most others are linked with nothing.
+    hold a null or non-finite number, differ in length from most others or have no vec_id are linked with
+    nothing. Rows that repeat a vec_id count as vectors of their own.
     """
     parts = F.col("embedding")
-    sound = (parts.isNotNull() & F.forall(parts, lambda v: v.isNotNull() & ~F.isnan(v)
+    sound = (F.col("vec_id").isNotNull() & parts.isNotNull() & F.forall(parts, lambda v: v.isNotNull() & ~F.isnan(v)
                                           & (F.abs(v) < float("inf")))
              & F.exists(parts, lambda v: v != 0))
     rows = embeddings.select("vec_id", parts.cast("array<float>").alias("embedding"),
                              F.coalesce(sound, F.lit(False)).alias("sound"))
     common = (rows.where("sound").groupBy(F.size("embedding").alias("n")).count()
               .orderBy(F.desc("count"), "n").first())
+    dimension = common["n"] if common else 0
+    usable = F.col("sound") & (F.size("embedding") == dimension)
+    alone = rows.where(~F.coalesce(usable, F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+        F.lit(True).alias("kept"))
     if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    dimension = common["n"]
+        return alone
 
     def pack(batches):
         for batch in batches:
@@ -207,9 +211,8 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())],
                                              ["vec_id", "vector"])
 
-    packed = stored(rows.where(F.col("sound") & (F.size("embedding") == dimension))
-                    .select("vec_id", "embedding").mapInArrow(pack, "vec_id long, vector binary"),
-                    "vectors")
+    packed = stored(rows.where(usable).select("vec_id", "embedding")
+                    .mapInArrow(pack, "vec_id long, vector binary"), "vectors")
     distinct = stored(packed.groupBy("vector").agg(F.min("vec_id").alias("id"),
                                                    F.count("*").alias("copies")), "distinct-vectors")
     count = distinct.count()
@@ -227,11 +230,9 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     known = (distinct.join(counts, "id", "left").join(groups, "id", "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component_id", "id").alias("component_id")))
-    linked = packed.join(known, "vector").select("vec_id", "n_links", "component_id")
-    component = F.coalesce("component_id", "vec_id")
-    return (rows.select("vec_id").join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+    linked = packed.join(known, "vector").select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+    return linked.union(alone)
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -248,3 +248,30 @@ def test_empty_tables_give_empty_results(spark, vocabulary_file, scratch):
                    quality.quality_scores(none, quality.fit_quality_model(none, labels)),
                    fingerprints.fingerprints(none, "doc_id", ["text"]), secrets.find_candidates(none)):
         assert result.count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark, vocabulary_file):
+    # Made-up contact data and a made-up key; three rows repeat one document, two have no id.
+    text = f"write to ann.b@x.example.org {'k3y' * 9} or {'w0rd' * 6} again"
+    rows = [(1, text, "a")] * 3 + [(2, "one two three", "a"), (None, text, "b"), (None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(2)
+    ids = sorted(str(r[0]) for r in rows)
+
+    def returned(result):
+        return sorted(str(r["doc_id"]) for r in result.collect())
+
+    assert returned(ngram_join.similar_groups(documents)) == ids
+    assert returned(language_model.score_texts(documents)) == ids
+    spans = personal_data.personal_spans(documents)
+    assert returned(spans) == ids
+    hidden = personal_data.redact(documents, spans)
+    assert returned(hidden) == ids and hidden.where("text like '%ann.b@%'").count() == 0
+    assert returned(mixing.mix_sources(documents)) == ["1", "2", "None"]
+    found = secrets.find_candidates(documents).collect()
+    assert len(found) == 8 and all(text[r["start"]:].startswith(r["value"]) for r in found)
+    packed = packing.pack_documents(documents, vocabulary_file)
+    assert returned(packed) == ids
+    vectors = [(1, [1.0, 0.0])] * 2 + [(2, [1.0, 0.1]), (None, [1.0, 0.0]), (None, None)]
+    links = vector_links.link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    assert sorted(map(str, ([r["vec_id"], r["n_links"], r["component_id"]] for r in links.collect()))) == [
+        "[1, 2, 1]", "[1, 2, 1]", "[2, 2, 1]", "[None, 0, None]", "[None, 0, None]"]
