@@ -31,9 +31,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    repeated = stored(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "repeated")
-    return docs.join(sent_if_small(repeated), "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A row that occurs several times stays once. Rows without a doc_id stay unless they are repeated.
+    """
+    groups = stored(similar_groups(docs).select("doc_id", "component_id"), "groups")
+    repeated = groups.where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(sent_if_small(repeated), "doc_id", "left_anti")
+    shared = groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    if shared.isEmpty():
+        return kept
+    # Only rows whose id is not their own need comparing as a whole.
+    shared, same = sent_if_small(stored(shared, "shared-ids")), F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(shared, same, "left_anti").union(kept.join(shared, same, "left_semi").distinct())
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +55,13 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of the words."""
+    """Repeat or leave out documents so that each source gets its share of the words.
+
+    Rows that share a doc_id, or have none, are taken equally often.
+    """
     copies = stored(mix_sources(docs).where("copies > 0")
-                    .select("doc_id", F.col("copies").alias("_times")), "mix-copies")
-    taken = (docs.join(sent_if_small(copies), "doc_id")
+                    .select(F.col("doc_id").alias("_id"), F.col("copies").alias("_times")), "mix-copies")
+    taken = (docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("_id")))
              .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))))
     return _same_columns(taken, docs)
 
