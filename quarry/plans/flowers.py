@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +150,25 @@ def flower_species_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.grouped_stats(flowers, [normalise("species").alias("species")], MEASURES)
 
 
+def flower_clusters(spark: SparkSession, tables_dir: str, clusters: int = 3,
+                    starts: int = 5) -> DataFrame:
+    """Group samples by their measurements alone: sample_id, species and cluster (from 0).
+
+    k-means runs from several starts, and the one with the least sum of squared distances is kept.
+    Species plays no part; it is returned to compare the clusters with. Samples of fewer different
+    measurements than clusters get one cluster for each.
+    """
+    samples = relational.drop_copies(_flowers(spark, tables_dir)).dropna(subset=MEASURES)
+    points = features.assemble(samples, MEASURES, "features").select("sample_id", "species", "features")
+    if points.isEmpty():
+        return points.select("sample_id", "species", F.lit(0).alias("cluster"))
+    points = points.persist()
+    fits = [KMeans(k=clusters, maxIter=100, tol=1e-9, seed=seed).fit(points) for seed in range(starts)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    points.unpersist()
+    return best.transform(points).select("sample_id", "species", F.col("prediction").alias("cluster"))
+
+
 # Reference SQL (DuckDB): label index, species summary and the naive Bayes model in closed form.
 
 FLOWER_LABEL_INDEX_SQL = """

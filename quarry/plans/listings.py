@@ -3,6 +3,7 @@ identical repeated rows occur; locations may differ in case or surrounding space
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,6 +122,41 @@ def listing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_listings(_listings(spark, tables_dir))
 
 
+def listing_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each property should cost by its town, size and rooms, to find prices far from comparable ones.
+
+    One least-squares fit over all current listings: the logarithm of the price is a level for each town
+    plus shared effects of ln(size_sqft), bedrooms and bathrooms. Rows: listing_id, town, price,
+    expected_price and price_ratio (price to expected price). Listings without a positive price and size
+    or without room counts are left out.
+
+    The town levels drop out when every value is taken relative to its town's mean. So one aggregation by
+    town suffices, and only the 3 x 4 sums over all towns reach the driver.
+    """
+    inputs = {"x0": F.ln("size_sqft"), "x1": F.col("bedrooms").cast("double"),
+              "x2": F.col("bathrooms").cast("double"), "y": F.ln("price")}
+    current = latest_versions(_listings(spark, tables_dir).select(
+        "listing_id", "location", "price", "size_sqft", "bedrooms", "bathrooms", "updated_at"))
+    rows = (current.where("price > 0 and size_sqft > 0 and bedrooms is not null and bathrooms is not null")
+            .select("listing_id", normalise("location").alias("town"), "price",
+                    *[value.alias(name) for name, value in inputs.items()]))
+    pairs = [(a, b) for a in ("x0", "x1", "x2") for b in inputs]
+    towns = rows.groupBy("town").agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in inputs],
+        *[(F.count("*") * F.covar_pop(a, b)).alias(f"{a}_{b}") for a, b in pairs])
+    sums = towns.agg(*[F.coalesce(F.sum(f"{a}_{b}"), F.lit(0.0)) for a, b in pairs]).first()
+    products = np.array(sums, dtype=float).reshape(3, 4)
+    effects = np.linalg.lstsq(products[:, :3], products[:, 3], rcond=1e-12)[0].tolist()
+
+    levels = towns.select(F.col("town").alias("_town"), *[f"mean_{c}" for c in inputs])
+    fitted = F.col("mean_y")
+    for i, effect in enumerate(effects):
+        fitted = fitted + F.lit(effect) * (F.col(f"x{i}") - F.col(f"mean_x{i}"))
+    return (rows.join(levels, F.col("town").eqNullSafe(F.col("_town")))
+            .select("listing_id", "town", "price", F.exp(fitted).alias("expected_price"),
+                    F.exp(F.col("y") - fitted).alias("price_ratio")))
+
+
 # Reference SQL (DuckDB) of the exact jobs above.
 
 _LATEST = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import relational, text
@@ -75,6 +75,25 @@ def phrase_filter_map(spark: SparkSession, tables_dir: str, needle: str = "thal"
     return relational.pair_with_one(matches, "one")
 
 
+def passage_key_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k words most characteristic of each source file, to label files by topic.
+
+    A word is a run of letters and combining marks in lower case. Its weight in a file is n ln(N / n_files):
+    n occurrences there, n_files of all N files hold it. Rows: source, position, word, n, n_files, weight.
+    """
+    lines = _lines(spark, tables_dir).select("source", "value")
+    words = lines.select("source", F.explode(F.regexp_extract_all(
+        "value", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
+    counts = words.groupBy("source", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    files = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    total = lines.select("source").distinct().agg(F.count("*")).scalar()
+    weight = F.round(F.col("n") * F.ln(total / F.col("n_files")), 9)
+    place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("weight"), "word"))
+    return (counts.join(files, "word").withColumn("weight", weight).withColumn("position", place)
+            .where(F.col("position") <= k)
+            .select("source", "position", "word", "n", "n_files", "weight"))
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 WORD_COUNT_SQL = """
@@ -116,3 +135,19 @@ FROM (SELECT line_id, string_split(value, ' ') AS t FROM passages)
 PHRASE_FILTER_MAP_SQL = """
 SELECT line_id, value, 1 AS one FROM passages WHERE contains(value, 'thal')
 """
+
+PASSAGE_KEY_WORDS_SQL = r"""
+WITH counts AS (
+  SELECT source, lower(word) AS word, count(*) AS n
+  FROM (SELECT source, unnest(regexp_extract_all(value, '[\p{L}\p{M}]+')) AS word FROM passages)
+  GROUP BY 1, 2),
+files AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+weighed AS (
+  SELECT source, word, n, n_files, round(n * ln(
+      (SELECT count(*) FROM (SELECT DISTINCT source FROM passages)) / n_files), 9) AS weight
+  FROM counts JOIN files USING (word))
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY weight DESC, word) AS INTEGER)
+       AS position, word, n, n_files, weight
+FROM weighed
+QUALIFY position <= 10
+"""
