@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Any long unbroken string of letters, digits and a few signs may be a credential, and most are not. A
-forest trained on labelled findings tells them apart by their length, by how characters of different
+Any long unbroken string of letters, digits and a few signs may be a credential, and so may whatever is
+assigned to a name such as "password", however short. Most are none. A forest trained on labelled findings tells them apart by their length, by how characters of different
 kinds follow each other, by how much of them dictionary words cover, by the path they come from and by
 the words around them. Everything runs as column expressions and Spark's own forest.
 """
@@ -15,7 +15,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+_WORDS = r"(?i:token|secret|passw|pwd|api.?key|auth|credential|bearer|private.?key)[\w.-]{0,40}"
+# An assignment sign after a name that announces a credential.
+_GIVEN = rf"[=:](?<={_WORDS}[\"'`\]]{{0,2}}\s{{0,20}}[=:])"
+_LEAD = r"^[=:][=>]?\s*[\"'`]?"
+# What is given to such a name: all between quotes, or else all up to a space but for closing signs.
+_ASSIGNED_VALUE = (rf"{_GIVEN}[=>]?\s*(?:\"(?:[^\"\\\r\n]|\\.)++(?=\")|'(?:[^'\\\r\n]|\\.)++(?=')"
+                   r"|[\"'`]?\S*[^\s.,;\"'`)\]}>])")
+# A long run ends before such a sign, so that a name does not hide its value. Possessive repeats keep
+# the matcher from recursing over long texts.
+_LONG_RUN = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:[A-Za-z0-9+/_-]|(?!{_GIVEN})=){{20,}}+"
+CANDIDATE = f"{_ASSIGNED_VALUE}|{_LONG_RUN}"
 # Characters kept on either side of a candidate.
 AROUND = 48
 # About this many labelled findings train the forest, whatever their number.
@@ -23,8 +33,8 @@ TRAINING_FINDINGS = 20_000
 # The most frequent words beside labelled findings form the dictionary.
 DICTIONARY_WORDS = 400
 
-_ANNOUNCED = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|bearer|private.?key)\W{0,6}$"
-_ASSIGNED = r"[=:]\s*[\"']?$"
+_ANNOUNCED = rf"{_WORDS}\W{{0,6}}$"
+_ASSIGNED = r"[=:]>?\s*[\"'`]?$"
 FEATURES = ("length", "digits", "changes", "pairs", "covered", "hex", "test_path", "path_depth",
             "announced", "assigned", "quoted", "plain_after")
 
@@ -48,9 +58,13 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         F.transform("between", F.length).alias("gap"))).alias("n", "one"))
     # Rows that repeat a text have the same places, so their sum is shared among them.
     places = "over (partition by doc_id, same order by n range between {} and current row)"
+    # The sign and quote before an assigned value belong to what surrounds it.
+    lead = F.regexp_extract("one.values", _LEAD, 0)
     return (each.where("one.values is not null")
-            .select("doc_id", "path", "n", F.col("one.values").alias("value"), "one.before",
-                    "one.after", "one.gap", "same")
+            .select("doc_id", "path", "n",
+                    F.substring("one.values", F.length(lead) + 1, F.length("one.values")).alias("value"),
+                    F.right(F.concat("one.before", lead), F.lit(AROUND)).alias("before"),
+                    "one.after", (F.col("one.gap") + F.length(lead)).alias("gap"), "same")
             .withColumn("start", F.expr(
                 f"sum(gap + length(value)) {places.format('unbounded preceding')} "
                 f"div count(*) {places.format('current row')}") - F.length("value"))

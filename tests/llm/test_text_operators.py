@@ -217,6 +217,22 @@ def test_secrets_are_told_from_long_words(spark):
     assert {r["score"] for r in one_kind.collect()} == {0.0}
 
 
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    given = {'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", "db_password=p@ss.w0rd!x$1": "p@ss.w0rd!x$1",
+             "{'api_key': 'k3y'}": "k3y", "SECRET_PROD: a.b-c~9, then": "a.b-c~9",
+             "pwd = 'two words'": "two words", 'token => "q\\"9"': 'q\\"9',
+             "a_long_name_of_the_password=h4nter": "h4nter", "x" * 20_000 + " passwd=z9": "z9",
+             "api_key=" + "Ab3+" * 8 + "==": "Ab3+" * 8 + "=="}
+    found = secrets.find_candidates(_documents(spark, [f"é {t} end" for t in given])).collect()
+    texts = [f"é {t} end" for t in given]
+    assert all(texts[r["doc_id"]][r["start"]:].startswith(r["value"]) for r in found)
+    for i, value in enumerate(given.values()):
+        own = [r for r in found if r["doc_id"] == i]
+        assert value in [r["value"] for r in own]
+        assert [r["n"] for r in sorted(own, key=lambda r: r["start"])] == list(range(len(own)))
+
+
 def test_vector_links_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
