@@ -7,7 +7,8 @@ is joined back to the pieces by length and rank. The plan's size depends on the
 The plan is made by bin completion. The largest piece left opens a sequence, and the search branches
 over the undominated fillings of the room beside it, the ones that waste least first. A branch is
 left once its waste rules out a better result than the best one known, which at first is a best-fit
-packing. A filling is repeated for as long as its lengths last.
+packing. A filling is first repeated for as long as its lengths last, and later tried just once. Only
+the number of steps limits the search.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ VOCABULARY = "byte_bpe_50k.json"
 
 # Steps the search may take after its first complete packing before it settles for the best one.
 SEARCH_STEPS = 20_000
-# Fillings tried at one place of the search.
-BRANCHES = 4
 # Pieces of one length that are ranked together.
 RANKED_TOGETHER = 50_000
 
@@ -41,36 +40,79 @@ Step = tuple[tuple[int, ...], int]
 """The lengths that share a sequence, largest first, and how many sequences are filled so."""
 
 
-def fillings(room: int, lengths: list[int], counts: dict[int, int]) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to three pieces, the least waste first.
+def _reaching_down(sums: int, by: int) -> int:
+    """Bits of all numbers that lie at most ``by`` below a bit of ``sums``."""
+    done = 0
+    while done < by:
+        step = min(done + 1, by - done)
+        sums |= sums >> step
+        done += step
+    return sums
 
-    ``lengths`` is sorted. A single piece that fills the room dominates every other filling, and a
-    larger piece dominates a smaller one in the same place.
+
+def fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings of ``room``, the least waste first, and None after each vain step.
+
+    A filling is dominated if a piece left out could take the place of smaller ones in it, or of none:
+    the pieces could then change places without loss. Sets of sums are kept as the bits of a number.
     """
-    top = bisect_right(lengths, room)
-    if not top:
-        return [()]
-    if lengths[top - 1] == room:
-        return [(room,)]
-    found = {(lengths[top - 1],)}
-    for i in range(top - 1, max(-1, top - 65), -1):
-        first = lengths[i]
-        j = min(bisect_right(lengths, room - first), i + 1) - 1
-        if j >= 0 and lengths[j] == first and counts[first] < 2:
-            j -= 1
-        if j < 0:
-            continue
-        second = lengths[j]
-        found.add((first, second))
-        rest = room - first - second
+    if counts.get(room):
+        yield (room,)
+        return
+    lengths = sorted(x for x, n in counts.items() if n and x <= room)
+    # The sums that the smallest lengths can make, for each number of them.
+    reach = [1]
+    for x in lengths:
+        sums, more, step = reach[-1], min(counts[x], room // x), 1
+        while more:
+            step = min(step, more)
+            sums |= (sums << step * x) & ((2 << room) - 1)
+            more -= step
+            step *= 2
+        reach.append(sums)
+
+    def fill(top: int, rest: int, waste: int, filling: tuple[int, ...], sums: int, spare: int):
         if not rest:
-            break
-        k = min(bisect_right(lengths, rest), j + 1) - 1
-        while k >= 0 and counts[lengths[k]] < 1 + (lengths[k] == first) + (lengths[k] == second):
-            k -= 1
-        if k >= 0:
-            found.add((first, second, lengths[k]))
-    return sorted(found, key=lambda f: (room - sum(f), len(f), tuple(-x for x in f)))
+            yield None if spare & ((2 << waste) - 1) else filling
+            return
+        replaced = _reaching_down(spare, waste)
+        for i in range(bisect_right(lengths, rest, 0, top) - 1, -1, -1):
+            if not reach[i + 1] >> rest & 1:
+                return
+            x = lengths[i]
+            if (spare >> x + 1) & ((1 << waste) - 1):
+                yield None
+                continue
+            own, several = sums, 0
+            for n in range(1, min(counts[x], rest // x) + 1):
+                several |= (own & ~1) << x
+                own |= own << x
+                if several & replaced:
+                    break
+                if reach[i] >> rest - n * x & 1:
+                    yield from fill(i, rest - n * x, waste, filling + (x,) * n, own,
+                                    spare & ~(1 << x) if n == counts[x] else spare)
+            yield None
+
+    for waste in range(min(room, most_waste) + 1):
+        if reach[-1] >> room - waste & 1:
+            yield from fill(len(lengths), room - waste, waste, (), 1, sum(1 << x for x in lengths))
+
+
+def _branches(left: dict[int, int], capacity: int,
+              most_waste: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
+    """Sequences that the largest piece left can open: each as often as its lengths last, then once."""
+    largest = max(x for x, n in left.items() if n)
+    others = left | {largest: left[largest] - 1}
+    for once in (False, True):
+        for filling in fillings(capacity - largest, others, most_waste):
+            if filling is None:
+                yield None
+                continue
+            filling = (largest, *filling)
+            times = min(left[x] // n for x, n in Counter(filling).items())
+            if not once or times > 1:
+                yield filling, 1 if once else times
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Step]:
@@ -102,38 +144,35 @@ def plan_packing(counts: dict[int, int], capacity: int, max_steps: int = SEARCH_
     fewest = max(-(-total // capacity), halves)
     best = best_fit(counts, capacity)
     size = sum(times for _, times in best)
-    # Each open branch: fillings not tried yet, the counts before them, and what is filled so far.
-    stack = [(None, dict(counts), (), 0, 0)]
+    # Each open place: what is not tried yet, the counts before it, and what is filled so far.
+    room = (size - 1) * capacity - total  # more waste than this cannot improve on the best packing
+    stack = [(_branches(counts, capacity, room), counts, (), 0, 0)] if counts else []
     steps_taken = 0
     while stack and size > fewest and steps_taken < max_steps:
         steps_taken += 1
-        options, left, done, used, waste = stack.pop()
-        if -(-(total + waste) // capacity) >= size:
+        options, left, done, used, waste = stack[-1]
+        step = next(options, ()) if -(-(total + waste) // capacity) < size else ()
+        if step is None:
             continue
-        lengths = sorted(x for x, n in left.items() if n)
-        if not lengths:
-            if used < size:
-                best, size = [], used
-                while done:
-                    done, step = done
-                    best.append(step)
-                best.reverse()
+        if not step:
+            stack.pop()
             continue
-        largest = lengths[-1]
-        if options is None:
-            left_without = left | {largest: left[largest] - 1}
-            usable = lengths if left_without[largest] else lengths[:-1]
-            options = fillings(capacity - largest, usable, left_without)[:BRANCHES]
-        filling, *others = options
-        if others:
-            stack.append((others, left, done, used, waste))
-        parts = Counter((largest, *filling))
-        times = min(left[x] // n for x, n in parts.items())
+        filling, times = step
         after = dict(left)
-        for x, n in parts.items():
-            after[x] -= n * times
-        spare = (capacity - largest - sum(filling)) * times
-        stack.append((None, after, (done, ((largest, *filling), times)), used + times, waste + spare))
+        for x in filling:
+            after[x] -= times
+            if not after[x]:
+                del after[x]
+        done, used, waste = (done, step), used + times, waste + (capacity - sum(filling)) * times
+        room = (size - 1) * capacity - total - waste
+        if after and room >= 0:
+            stack.append((_branches(after, capacity, room), after, done, used, waste))
+        elif not after and used < size:
+            best, size = [], used
+            while done:
+                done, step = done
+                best.append(step)
+            best.reverse()
     return best
 
 

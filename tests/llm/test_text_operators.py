@@ -100,6 +100,20 @@ def test_search_improves_on_best_fit():
     assert used == Counter(counts) and sum(t for _, t in steps) == 3
 
 
+@pytest.mark.parametrize("counts,capacity,fewest", [
+    ({206: 1000, 204: 1000}, 1024, 417),  # 2 x 206 + 3 x 204 = 1024
+    ({9: 60, 7: 30}, 75, 10),  # 6 x 9 + 3 x 7 = 75
+])
+def test_short_pieces_fill_sequences_together(counts, capacity, fewest):
+    steps = packing.plan_packing(counts, capacity)
+    used = Counter()
+    for filling, times in steps:
+        assert sum(filling) <= capacity
+        for size in filling:
+            used[size] += times
+    assert used == Counter(counts) and sum(t for _, t in steps) == fewest
+
+
 def test_personal_data_keeps_the_fixed_patterns(spark):
     # Made-up contact data; the card number is a public test number.
     lines = ["mail ann.b@x.example.org now", "at 10.0.255.1 or 10.0.256.1", "4111 1111 1111 1111 and "
