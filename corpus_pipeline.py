@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import mix_sources, row_hash
 from quarry.llm.ngram_join import similar_groups
 from quarry.llm.packing import VOCABULARY, pack_documents
 from quarry.llm.personal_data import personal_spans, redact
@@ -57,12 +57,16 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words.
 
-    Rows that share a doc_id, or have none, are taken equally often.
+    Every row is drawn by itself, also if it has no doc_id.
     """
-    copies = stored(mix_sources(docs).where("copies > 0")
-                    .select(F.col("doc_id").alias("_id"), F.col("copies").alias("_times")), "mix-copies")
-    taken = (docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("_id")))
-             .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))))
+    copies = stored(mix_sources(docs).groupBy(F.col("row_hash").alias("_row"))
+                    .agg(F.count("*").alias("_rows"), F.sum("copies").cast("long").alias("_times"))
+                    .where("_times > 0"), "mix-copies")
+    taken = docs.withColumn("_row", row_hash(docs)).join(sent_if_small(copies), "_row")
+    if not copies.where("_rows > 1").isEmpty():
+        # One of several equal rows stands for the copies of them all.
+        taken = taken.where("_rows = 1").union(taken.where("_rows > 1").distinct())
+    taken = taken.withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times")))
     return _same_columns(taken, docs)
 
 

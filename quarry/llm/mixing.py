@@ -157,30 +157,39 @@ def round_shares(shares: DataFrame, seed: int = 1) -> DataFrame:
     return done.select("id", "extra")
 
 
+def row_hash(documents: DataFrame) -> Column:
+    """A hash of all columns; only equal rows share it."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns])
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                 most_repeats: int = MOST_REPEATS, seed: int = 1) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target and ``copies``.
+    """How often the mix takes each row: doc_id, row_hash, size, source_size, target and ``copies``.
 
     ``size`` counts the words of the whole text, none if it is null. Documents without words are not
-    taken; nor is anything taken from an empty table. Rows that share a doc_id count as one document, and
-    so do those without one.
+    taken; nor is anything taken from an empty table. Every row is sized and drawn by itself, also if it
+    has no doc_id or repeats another row.
     """
+    # Equal rows are counted, then numbered, so that each has an id.
     sizes = stored(documents.select(
-        "doc_id", "source",
+        "doc_id", "source", row_hash(documents).alias("row_hash"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("one"))
-        .select("doc_id", "one.source", "one.size"), "mix-sizes")
+        .groupBy("doc_id", "source", "row_hash", "size").count()
+        .withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+        .select("doc_id", "source", "row_hash", "size", F.xxhash64("row_hash", "number").alias("id")),
+        "mix-sizes")
     targets = source_targets(sizes, weights, most_repeats)
     wanted = stored(sizes.alias("d").join(targets.alias("t"),
                                           F.col("d.source").eqNullSafe(F.col("t.source")))
-                    .select("doc_id", "d.source", "size", "source_size", "target",
+                    .select("id", "doc_id", "row_hash", "d.source", "size", "source_size", "target",
                             F.when(F.col("size") > 0, F.col("target") / F.col("source_size"))
                             .otherwise(0.0).alias("times")), "mix-wanted")
     part = F.col("times") - F.floor("times")
     extra = round_shares(wanted.where((part > 0) & (F.col("size") > 0)).select(
-        "source", F.col("doc_id").alias("id"), "size", part.alias("p")), seed)
-    return (wanted.join(extra.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target",
+        "source", "id", "size", part.alias("p")), seed)
+    # Should two ids ever be the same, their rows share a draw.
+    return (wanted.join(extra.groupBy("id").agg(F.max("extra").alias("extra")), "id", "left")
+            .select("doc_id", "row_hash", "size", "source_size", "target",
                     (F.floor("times") + F.coalesce("extra", F.lit(0))).alias("copies")))
 
 

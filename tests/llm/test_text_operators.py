@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (fingerprints, language_model, mixing, ngram_join, packing, personal_data,
                         quality, secrets, token_counts, vector_links)
 
@@ -170,6 +171,20 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken - target) <= 100 for (target, _), taken in sizes.items())
 
 
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"{i} " + "w " * (i % 7), "ab"[i % 2]) for i in range(200)] + [(None, "x y", "a")] * 50
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    mixed = mixing.mix_sources(documents).collect()
+    assert sorted(r["size"] for r in mixed) == sorted(len(_words(t)) for _, t, _ in rows)
+    assert sum({r["target"]: r["source_size"] for r in mixed}.values()) == sum(len(_words(t)) for _, t, _ in rows)
+    taken = corpus_pipeline.mix_to_target_weights(spark, documents, "").collect()
+    assert len(taken) == sum(r["copies"] for r in mixed)
+    for source in "ab":
+        target = next(r["target"] for r in mixed if r["source_size"] == sum(
+            len(_words(t)) for _, t, s in rows if s == source))
+        assert abs(sum(len(_words(r["text"])) for r in taken if r["source"] == source) - target) <= 10
+
+
 def test_quality_is_learned_from_labels(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abdeilnorst", k=rng.randint(2, 8)))
@@ -296,7 +311,7 @@ def test_repeated_rows_and_missing_ids(spark, vocabulary_file):
     assert returned(spans) == ids
     hidden = personal_data.redact(documents, spans)
     assert returned(hidden) == ids and hidden.where("text like '%ann.b@%'").count() == 0
-    assert returned(mixing.mix_sources(documents)) == ["1", "2", "None"]
+    assert returned(mixing.mix_sources(documents)) == ids
     found = secrets.find_candidates(documents).collect()
     assert len(found) == 8 and all(text[r["start"]:].startswith(r["value"]) for r in found)
     packed = packing.pack_documents(documents, vocabulary_file)
