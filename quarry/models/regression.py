@@ -46,28 +46,15 @@ def predict_line(df: DataFrame, line: DataFrame, x: str, out: str = "prediction"
 def fit_elastic_net(train: DataFrame, features: str, label: str, reg_param: float = 0.3,
                     elastic_net_param: float = 0.8, max_iter: int = 100,
                     tol: float = 1e-9) -> LinearRegressionModel:
-    """Multi-feature elastic net with standardised features and label (normal-equation solver)."""
+    """Multi-feature elastic net (normal-equation solver).
+
+    With features and label centred and scaled by their deviations, the penalty is ``reg_param`` divided
+    by the label's deviation, as in ``elastic_net_line``.
+    """
     return LinearRegression(featuresCol=features, labelCol=label, regParam=reg_param,
                             elasticNetParam=elastic_net_param, standardization=True,
                             solver="normal", maxIter=max_iter, tol=tol).fit(train)
 
 
-def fit_standardised_elastic_net(train: DataFrame, features: str, label: str,
-                                 reg_param: float = 0.3, elastic_net_param: float = 0.8,
-                                 max_iter: int = 100, tol: float = 1e-9) -> LinearRegressionModel:
-    """Elastic net whose penalty applies to the fully standardised problem.
-
-    The coefficients b minimise ``(1/2n)|ys - Xs b|^2 + reg_param * (a|b|_1 + (1-a)/2 |b|_2^2)``
-    where features and label are centred and divided by their population standard deviations;
-    they are returned in original units. ``LinearRegression`` divides its penalty by the label's
-    standard deviation, so the penalty passed to it is ``reg_param`` times that deviation
-    (found in one aggregation).
-    """
-    label_sd = train.agg(F.stddev_pop(label).alias("sd")).first()["sd"]
-    scale = label_sd if label_sd else 1.0
-    return fit_elastic_net(train, features, label, reg_param * scale, elastic_net_param,
-                           max_iter, tol)
-
-
 def coefficient_rows(model: LinearRegressionModel, names: Sequence[str]) -> list[tuple[str, float]]:
     return [(n, float(c)) for n, c in zip(names, model.coefficients.toArray())]

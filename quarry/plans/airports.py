@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text
+from quarry.operators.relational import latest_per_key
+from quarry.operators.sphere import nearest_places
 from quarry.plans.report import preview
 from quarry.session import fresh_tag, work_path
 from quarry.sources.tables import load_table
 
 AIRPORT_FIELDS = 12
-COUNTRY_FIELD = 4  # 1-based position of the country among the 12 fields
+# 1-based positions among the 12 fields.
+COUNTRY_FIELD, LATITUDE_FIELD, LONGITUDE_FIELD = 4, 7, 8
 
 
 def airport_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +61,32 @@ def airport_country_counts(spark: SparkSession, tables_dir: str,
                                         F.count_distinct("airport_no").alias("n_airports"))
 
 
+def airport_places(lines: DataFrame) -> DataFrame:
+    """Airports with a usable place: airport_number, latitude and longitude in degrees.
+
+    The number must fit 64 bits, and both coordinates must be decimal numbers within their ranges. Of
+    several lines with one number, the one with the smallest line_id counts.
+    """
+    field = lambda n: F.col("fields")[n - 1]
+    degrees = lambda n: F.when(field(n).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"),
+                               field(n).try_cast("double"))
+    valid = (classify_airport_lines(lines).where(F.col("reason").isNull())
+             .select("line_id", field(1).try_cast("bigint").alias("airport_number"),
+                     degrees(LATITUDE_FIELD).alias("latitude"), degrees(LONGITUDE_FIELD).alias("longitude"))
+             .where("airport_number is not null and abs(latitude) <= 90 and abs(longitude) <= 180"))
+    return latest_per_key(valid, ["airport_number"], [-F.col("line_id")]).drop("line_id")
+
+
+def airport_nearest_neighbour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's first choice for a diversion: airport_number, nearest_number, distance_km.
+
+    Airports at the same place are 0 km apart. A sole airport has null in both.
+    """
+    places = airport_places(load_table(spark, tables_dir, "airport_lines"))
+    return (nearest_places(places, "airport_number", "latitude", "longitude")
+            .withColumnRenamed("nearest", "nearest_number"))
+
+
 # Reference SQL (DuckDB) of the naive field split.
 
 AIRPORT_FIELDS_SQL = """

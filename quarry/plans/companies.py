@@ -79,16 +79,15 @@ def company_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_sorted_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net employees ~ rank, revenue, profit, assets; coefficients smallest first.
 
-    The penalty (0.3, L1 share 0.8) applies with features and label standardised, and the
-    coefficients are reported in original units.
+    The penalty is that of ``employee_line``. A constant feature has the coefficient 0, and so have all
+    if every company has as many employees.
     """
     rows = _labelled(spark, tables_dir).where(_is_train())
     for m in MEASURES:
         rows = rows.where(F.col(m).isNotNull())
     train = features.assemble(rows, MEASURES, "features").select(
         "features", F.col("employees").cast("double").alias("employees"))
-    model = regression.fit_standardised_elastic_net(train, "features", "employees", REG_PARAM,
-                                                    ELASTIC_NET_PARAM)
+    model = regression.fit_elastic_net(train, "features", "employees", REG_PARAM, ELASTIC_NET_PARAM)
     coefs = spark.createDataFrame(regression.coefficient_rows(model, MEASURES),
                                   "feature string, coefficient double")
     w = Window.orderBy(F.col("coefficient").asc(), F.col("feature").asc())

@@ -169,7 +169,8 @@ def test_sorted_coefficients_reach_the_optimum(spark, data_root, folder):
           AND profit_musd IS NOT NULL AND assets_musd IS NOT NULL
           AND ('0x' || substr(md5('42:' || entry_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.7""")
     data = np.array(rows, dtype=float)
-    optimum = dict(zip(companies.MEASURES, _elastic_net(data[:, :4], data[:, 4], 0.3, 0.8)))
+    optimum = dict(zip(companies.MEASURES, _elastic_net(data[:, :4], data[:, 4],
+                                                         0.3 / data[:, 4].std(), 0.8)))
     got = companies.company_sorted_coefficients(spark, tables).collect()
     assert [r["position"] for r in got] == [1, 2, 3, 4]
     assert [r["coefficient"] for r in got] == sorted(r["coefficient"] for r in got)
