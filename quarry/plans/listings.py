@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalise
-from quarry.operators import approx, profile, relational
+from quarry.operators import approx, ordered, profile, relational
 from quarry.plans.report import note
 from quarry.plans.sql_parts import correlation_sql, describe_sql, exact_bin_sql
 from quarry.sources.csv import read_csv
@@ -157,6 +157,44 @@ def listing_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.exp(F.col("y") - fitted).alias("price_ratio")))
 
 
+def _mean_changes(points: DataFrame, figure: str) -> DataFrame:
+    """How the mean of the regions' latest known figures moves: at, and the mean from then on.
+
+    A region's latest figure at a moment is that of the latest month published by then. Its changes are
+    added up over all regions in the order of publication.
+    """
+    known = points.where(F.col(figure).isNotNull()).groupBy("region", "published_at").agg(
+        F.max(F.struct("month", "published_at", "point_id", figure)).alias("point"))
+    by_time = Window.partitionBy("region").orderBy("published_at")
+    latest = F.max("point").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Exact decimals, since sums of differences would otherwise drift.
+    figures = known.select("region", "published_at", latest[figure].cast("decimal(28,10)").alias("now"))
+    before = F.lag("now").over(by_time)
+    moves = (figures.select("published_at", (F.col("now") - F.coalesce(before, F.lit(0))).alias("change"),
+                            F.when(before.isNull(), 1).otherwise(0).alias("first"))
+             .groupBy(F.unix_micros("published_at").alias("at"))
+             .agg(F.sum("change").alias("change"), F.sum("first").alias("first")))
+    totals = ordered.exclusive_prefix_sum(
+        ordered.exclusive_prefix_sum(moves, "at", "change", "sum_before"), "at", "first", "n_before")
+    mean = ((F.col("sum_before") + F.col("change")).cast("double") / (F.col("n_before") + F.col("first")))
+    return totals.select(F.timestamp_micros("at").alias("at"), mean.alias(figure))
+
+
+def listing_market_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every asking price beside the market figures known at that moment.
+
+    One row per listing_id and updated_at: price, and the means over all regions of the latest
+    unemployment rate and stock index published by then (null if there was none). Figures published later
+    play no part, so prices can be studied without hindsight.
+    """
+    points = load_table(spark, tables_dir, "market_points")
+    rows = relational.drop_copies(_listings(spark, tables_dir).select("listing_id", "updated_at", "price"))
+    for figure in ("unemployment_rate", "stock_index_price"):
+        rows = ordered.as_of(rows, "updated_at", _mean_changes(points, figure), "at", [figure])
+    return rows
+
+
+
 # Reference SQL (DuckDB) of the exact jobs above.
 
 _LATEST = """
@@ -204,3 +242,22 @@ c AS (SELECT {bins} FROM listings, b)
         for i, a in enumerate(NUMERIC) for j, b in enumerate(NUMERIC) if j > i))
 
 LISTING_PROFILE_SQL = describe_sql("listings", NUMERIC)
+
+LISTING_MARKET_CONTEXT_SQL = """
+WITH moments AS (SELECT DISTINCT updated_at FROM listings),
+rates AS (
+  SELECT updated_at, CAST(sum(CAST(latest AS DECIMAL(28, 10))) AS DOUBLE) / count(*) AS unemployment_rate FROM (
+    SELECT updated_at, region, arg_max(unemployment_rate, (month, published_at, point_id)) AS latest
+    FROM moments JOIN market_points ON published_at <= updated_at
+    WHERE unemployment_rate IS NOT NULL GROUP BY updated_at, region)
+  GROUP BY updated_at),
+indexes AS (
+  SELECT updated_at, CAST(sum(CAST(latest AS DECIMAL(28, 10))) AS DOUBLE) / count(*) AS stock_index_price FROM (
+    SELECT updated_at, region, arg_max(stock_index_price, (month, published_at, point_id)) AS latest
+    FROM moments JOIN market_points ON published_at <= updated_at
+    WHERE stock_index_price IS NOT NULL GROUP BY updated_at, region)
+  GROUP BY updated_at)
+SELECT listing_id, updated_at, price, unemployment_rate, stock_index_price
+FROM (SELECT DISTINCT listing_id, updated_at, price FROM listings)
+LEFT JOIN rates USING (updated_at) LEFT JOIN indexes USING (updated_at)
+"""

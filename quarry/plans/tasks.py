@@ -64,6 +64,33 @@ def partition_export(spark: SparkSession, tables_dir: str, folder: str | None =
     return spark.read.schema(tasks.schema).parquet(out)
 
 
+def task_time_to_done(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each team's tasks take to get done: the share still open after so many days.
+
+    Tasks that are not done count as long as they were followed: cancelled ones to their last update,
+    others to the last update of the whole log. One row per team and number of days after which a task was
+    done: team, days, n_at_risk (tasks followed for at least as long), n_done and open_share (the
+    Kaplan-Meier estimate).
+    """
+    tasks = _tasks(spark, tables_dir)
+    last = tasks.agg(F.max("updated_at").alias("last")).select("last").scalar()
+    status = F.coalesce(normalise("status"), F.lit(""))
+    until = F.when(status.isin("done", "cancelled"), F.col("updated_at")).otherwise(last)
+    days = F.greatest(F.floor((F.unix_micros(until) - F.unix_micros("created_at")) / 86_400_000_000),
+                      F.lit(0))
+    counts = tasks.select("team", days.cast("int").alias("days"), (status == "done").alias("done")).groupBy(
+        "team", "days").agg(F.count("*").alias("n"), F.count_if("done").alias("n_done"))
+    # One row for each team and number of days.
+    by_days = Window.partitionBy("team").orderBy("days")
+    at_risk = F.sum("n").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = counts.withColumn("n_at_risk", at_risk).where("n_done > 0")
+    left = F.sum(F.ln((F.col("n_at_risk") - F.col("n_done")) / F.col("n_at_risk"))).over(by_days)
+    # Only on a team's last row can all remaining tasks be done.
+    share = F.when(F.col("n_done") == F.col("n_at_risk"), F.lit(0.0)).otherwise(F.exp(left))
+    return rows.select("team", "days", "n_at_risk", "n_done", share.alias("open_share"))
+
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 HEAD_ROWS_SQL = """
@@ -97,3 +124,18 @@ FROM g, t
 PARTITION_EXPORT_SQL = """
 SELECT * FROM task_log
 """
+
+TASK_TIME_TO_DONE_SQL = """
+WITH t AS (
+  SELECT team, lower(trim(status)) IS NOT DISTINCT FROM 'done' AS done,
+         greatest(0, (epoch_us(CASE WHEN lower(trim(status)) IN ('done', 'cancelled') THEN updated_at
+                                    ELSE (SELECT max(updated_at) FROM task_log) END)
+                      - epoch_us(created_at)) // 86400000000) AS days
+  FROM task_log),
+r AS (SELECT team, days, count(*) FILTER (WHERE done) AS n_done,
+             CAST(sum(count(*)) OVER (PARTITION BY team ORDER BY days DESC) AS BIGINT) AS n_at_risk
+      FROM t GROUP BY team, days)
+SELECT team, CAST(days AS INTEGER) AS days, n_at_risk, n_done,
+       product(1 - n_done / n_at_risk) OVER (PARTITION BY team ORDER BY days) AS open_share
+FROM r WHERE n_done > 0
+"""
