@@ -46,7 +46,7 @@ class BytePairEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self._file = Tokenizer.from_file(path)
+        self._path = path
         self._specials = [t["content"] for t in spec.get("added_tokens", [])]
         symbols = _byte_of_symbol()
         ranks = {bytes(symbols[c] for c in token): rank
@@ -58,6 +58,11 @@ class BytePairEncoder:
             self._id_bytes[rank] = len(token)
         self._known: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def _file(self) -> Tokenizer:
+        """The tokenizer as its file states it, loaded for the first text that names a special token."""
+        return Tokenizer.from_file(self._path)
+
     def _whole(self, text: str) -> bytes:
         if any(s in text for s in self._specials):
             ids = self._file.encode(text, add_special_tokens=False).ids

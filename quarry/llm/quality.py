@@ -29,6 +29,7 @@ EPOCHS = 150
 # Words on either side that shape a word's vector.
 REACH = 2
 _TEXT_BYTES = 1 << 19
+_SLICES = 64
 
 
 def _index_vectors() -> np.ndarray:
@@ -42,8 +43,8 @@ def _index_vectors() -> np.ndarray:
     return vectors
 
 
-def _read(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of all words and of their shapes (one row each), words per text, counts per text."""
+def _slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of all words and of their shapes (one row each), the words' codes, words per text."""
     data = np.frombuffer(b" " + b" ".join(texts) + b"    ", dtype=np.uint8)
     codes, counts = word_codes(texts)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
@@ -59,7 +60,12 @@ def _read(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shape = shape * np.uint64(131) + kind[data[at]]
     slots = np.stack([codes, mix(shape * np.uint64(8) + length + np.uint64(1))]) \
         & np.uint64(SLOTS - 1)
+    return slots.astype(np.int64), codes, counts
+
 
+def _read(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of all words and of their shapes, words per text, counts per text."""
+    slots, codes, counts = _slots(texts)
     text = np.repeat(np.arange(len(texts)), counts)
     again = np.zeros(len(codes), dtype=bool)
     for back in (1, 2, 3):
@@ -71,7 +77,7 @@ def _read(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     extra = np.stack([np.log1p(counts),
                       np.bincount(text, again, len(texts)) / per,
                       np.bincount(text[order], new, len(texts)) / per ** 0.85], axis=1)
-    return slots.astype(np.int64), counts, extra
+    return slots, counts, extra
 
 
 def _pooled(vectors: np.ndarray, slots: np.ndarray, counts: np.ndarray,
@@ -87,18 +93,53 @@ def _pooled(vectors: np.ndarray, slots: np.ndarray, counts: np.ndarray,
     return np.hstack([out, extra])
 
 
-def _word_vectors(read: list[tuple]) -> np.ndarray:
-    index = _index_vectors()
-    total = np.zeros((SLOTS, DIMENSIONS), dtype=np.float64)
-    for slots, _, _ in read:
-        for own in slots:
-            around = index[own].astype(np.float64)
-            for away in range(1, REACH + 1):
-                around[away:] += index[slots[0][:-away]] / 2
-                around[:-away] += index[slots[0][away:]] / 2
-            order = np.argsort(own, kind="stable")
-            first = np.flatnonzero(np.diff(own[order], prepend=-1))
-            total[own[order][first]] += np.add.reduceat(around[order], first, axis=0)
+def _add_contexts(total: np.ndarray, index: np.ndarray, slots: np.ndarray) -> None:
+    """Add to each slot the index vectors of its words and, by half, of the words around them."""
+    words = index[slots[0]]
+    around = np.zeros_like(words)
+    for away in range(1, REACH + 1):
+        around[away:] += words[:-away]
+        around[:-away] += words[away:]
+    for own in slots:
+        vectors = index[own] + around / 2
+        order = np.argsort(own, kind="stable")
+        first = np.flatnonzero(np.diff(own[order], prepend=-1))
+        if len(first):
+            total[own[order][first]] += np.add.reduceat(vectors[order], first, axis=0)
+
+
+def word_vectors(documents: DataFrame) -> np.ndarray:
+    """A unit vector for each slot, learned from all words of all documents.
+
+    Every task sends one table of fixed size, cut into slices that are added up side by side.
+    """
+    def rows(sums: dict[int, np.ndarray]):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()),
+             pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())],
+            ["part", "sums"])
+
+    def count(batches):
+        total, index = np.zeros((SLOTS, DIMENSIONS)), _index_vectors()
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(0).to_pylist()]
+            for part in in_batches(texts, _TEXT_BYTES):
+                _add_contexts(total, index, _slots(texts[part])[0])
+        yield rows(dict(enumerate(np.split(total, _SLICES))))
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(data, dtype=np.float32).astype(float)
+        yield rows(sums)
+
+    schema = "part int, sums binary"
+    found = (documents.select(F.col("text").cast("binary")).mapInArrow(count, schema)
+             .repartition("part").mapInArrow(add, schema).collect())  # a table of fixed size
+    total, index = np.zeros((SLOTS, DIMENSIONS), dtype=np.float32), _index_vectors()
+    for part, data in found:
+        total.reshape(_SLICES, -1)[part] = np.frombuffer(bytes(data), dtype=np.float32)
     seen = np.linalg.norm(total, axis=1, keepdims=True)
     return np.where(seen > 0, total / np.maximum(seen, 1e-9), index / 6 ** 0.5).astype(np.float32)
 
@@ -144,34 +185,45 @@ def _logits(p: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame,
                       most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Train on about ``most`` of the documents that ``labels`` (doc_id, quality 0 or 1) names.
+    """Learn word vectors from all documents, and the network from about ``most`` labelled ones.
 
-    The rows are chosen by a hash of their id. One task reads them, so ``most`` bounds its memory.
-    Without labels, every document scores one half.
+    ``labels`` has doc_id and quality, 0 or 1. The rows are chosen by a hash of their id. They are pooled
+    where they are, and one task gets a few numbers for each. Without labels, every document scores one
+    half.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("good"))
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    vectors = word_vectors(documents)
+    sent = documents.sparkSession.sparkContext.broadcast(vectors)
+
+    def pool(batches):
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(2).to_pylist()]
+            inputs = [row.tobytes() for part in in_batches(texts, _TEXT_BYTES)
+                      for row in _pooled(sent.value, *_read(texts[part]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
+                                              pa.array(inputs, pa.binary())], ["doc_id", "good", "inputs"])
 
     def train(batches):
-        read, truth = [], []
+        inputs, truth = [], []
         for batch in batches:
-            texts = [t or b"" for t in batch.column(0).to_pylist()]
-            read += [_read(texts[part]) for part in in_batches(texts, _TEXT_BYTES)]
+            inputs += batch.column(0).to_pylist()
             truth += batch.column(1).to_pylist()
         if truth:
-            vectors = _word_vectors(read)
-            inputs = np.vstack([_pooled(vectors, *r) for r in read])
+            table = np.frombuffer(b"".join(inputs)).reshape(len(truth), -1)
             out = io.BytesIO()
-            np.savez(out, vectors=vectors, **train_network(inputs, np.asarray(truth)))
+            np.savez(out, **train_network(table, np.asarray(truth)))
             yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
 
     # The chosen ids are as few as ``most`` allows.
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("text").cast("binary"), F.col("good").cast("int"), "doc_id")
-            .repartition(1).sortWithinPartitions("doc_id").drop("doc_id")
+            .select(F.col("doc_id").cast("long"), F.col("good").cast("int"), F.col("text").cast("binary"))
+            .mapInArrow(pool, "doc_id long, good int, inputs binary")
+            .repartition(1).sortWithinPartitions("doc_id", "inputs").select("inputs", "good")
             .mapInArrow(train, "model binary").collect())
-    return dict(np.load(io.BytesIO(bytes(rows[0][0])))) if rows else {}
+    sent.destroy()
+    return {"vectors": vectors, **np.load(io.BytesIO(bytes(rows[0][0])))} if rows else {}
 
 
 def quality_scores(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
