@@ -204,8 +204,16 @@ def _candidates(lists: DataFrame, percent: int, forest: bool) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, counted on the whole texts."""
+def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, counted on the whole texts.
+
+    Only texts that are in a pair are shuffled and kept beside the table. ``pairs`` is a stored table.
+    """
+    paired = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = stored(documents.select(F.col("doc_id").cast("long").alias("id"),
+                                    F.col("text").cast("binary").alias("text"))
+                   .join(paired, "id").dropDuplicates(["id"]), "ngram-texts")
+
     def run(batches):
         for batch in batches:
             good = [100 * (both := len(np.intersect1d(x, y, assume_unique=True)))
@@ -213,9 +221,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                     for x, y in zip(_sets(batch, 2, n), _sets(batch, 3, n))]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+    checked = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+               .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+    return stored(checked, "ngram-links")
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -247,12 +256,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
 
     likely = stored(_candidates(lists.withColumn("component", F.col("id")), percent, True),
                     "ngram-pairs")
-    # Only classes that share an n-gram with another need their texts again.
-    members = sent_if_small(lists.select("id").distinct())
-    texts = stored(documents.select(F.col("doc_id").cast("long").alias("id"),
-                                    F.col("text").cast("binary").alias("text"))
-                   .join(members, "id").dropDuplicates(["id"]), "ngram-texts")
-    links = stored(_verified(likely, texts, n, percent), "ngram-links")
+    links = _verified(likely, documents, n, percent)
     joined = components(links)
 
     component = F.coalesce("component_id", "id")
@@ -262,8 +266,9 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
                   .withColumn("least", F.min("component").over(apart))
                   .withColumn("most", F.max("component").over(apart))
                   .where("least < most").drop("least", "most"))
-    rest = _candidates(open_lists, percent, False).join(likely, ["a", "b"], "left_anti")
-    links = links.union(stored(_verified(rest, texts, n, percent), "ngram-links"))
+    rest = stored(_candidates(open_lists, percent, False).join(likely, ["a", "b"], "left_anti"),
+                  "ngram-pairs")
+    links = links.union(_verified(rest, documents, n, percent))
     groups = (classes.select("set_key", "id").join(components(links), "id", "left")
               .select("set_key", component.alias("component_id")))
     return (profiles.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
