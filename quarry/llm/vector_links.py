@@ -28,7 +28,8 @@ LIST_LENGTH = 200
 MOST_LISTS = 1024
 SUBSPACES, CENTRES = 8, 256
 # A neighbour lies in a random direction. This many standard deviations of its reach across the border
-# between two lists are covered by the lists visited.
+# between two lists are covered. One of two neighbours lies within half of that of the border between
+# them, so each visits the lists within half, and a pair that only one of them finds counts for both.
 REACH = 4.0
 # Members and queries of a list that meet in one group.
 MEMBERS, QUERIES = 2048, 4096
@@ -101,7 +102,8 @@ def _coded(vectors: DataFrame, model, dimension: int, apart: float) -> DataFrame
             error = np.linalg.norm(rest - coded, axis=1)
             # How far each vector lies from the border to every other list.
             border = (squares - squares.min(axis=1, keepdims=True)) / (2 * between[own])
-            visits = [np.flatnonzero(b <= REACH * apart / dimension ** 0.5).tolist() for b in border]
+            reach = REACH / 2 * apart / dimension ** 0.5
+            visits = [np.flatnonzero(b <= reach).tolist() for b in border]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(own, pa.int32()),
                  pa.array([c.tobytes() for c in np.stack(codes, axis=1)], pa.binary()),
@@ -130,7 +132,11 @@ def _tied(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _links(coded: DataFrame, model, dimension: int, cosine: float, apart: float) -> DataFrame:
-    """For each id and group: linked vectors (with their copies), and ties to other ids."""
+    """For each id and group: linked vectors (with their copies), and ties to other ids.
+
+    A query's links count for the query. They count for the other vector too, unless that one visits the
+    query's list and so finds the pair itself.
+    """
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
         schema = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("tie", pa.int64())])
         if not len(queries) or not len(members):
@@ -142,7 +148,11 @@ def _links(coded: DataFrame, model, dimension: int, cosine: float, apart: float)
         codes = codes.reshape(len(y), -1)
         room = (apart + members.column("error").to_numpy() + 1e-9) ** 2
         ids, other = queries.column("id").to_numpy(), members.column("id").to_numpy()
-        copies, found = members.column("copies").to_numpy(), []
+        home, found = queries.column("home").to_numpy().astype(np.int64), []
+        visits = members.column("visits").combine_chunks()
+        visitor = np.repeat(np.arange(len(y)), visits.value_lengths().to_numpy())
+        lists = len(p["coarse"])
+        back = visitor * lists + visits.flatten().to_numpy()  # ascending: lists are in order
         for start in range(0, len(x), 256):
             rest = x[start:start + 256] - centre
             distance = np.zeros((len(rest), len(y)))
@@ -155,24 +165,29 @@ def _links(coded: DataFrame, model, dimension: int, cosine: float, apart: float)
                 good = (np.einsum("ij,ij->i", x[i], y[j]) >= cosine) & (ids[i] != other[j])
                 found.append((i[good], j[good]))
         i, j = (np.concatenate(f) for f in zip(*found)) if found else (np.zeros(0, int),) * 2
-        count = np.bincount(i, copies[j], len(x)).astype(np.int64)
-        some = np.flatnonzero(count)
-        a, b = _tied(ids[i], other[j])
-        nothing = pa.nulls(len(a), pa.int64())
-        return pa.concat_tables([
-            pa.table([pa.array(ids[some]), pa.array(count[some]), pa.nulls(len(some), pa.int64())],
-                     schema=schema),
-            pa.table([pa.array(a, pa.int64()), nothing, pa.array(b, pa.int64())], schema=schema)])
+        visit = j * lists + home[i]
+        alone = back[np.minimum(np.searchsorted(back, visit), len(back) - 1)] != visit
+        ties = _tied(ids[i], other[j])
+        parts = [pa.table([pa.array(ties[0], pa.int64()), pa.nulls(len(ties[0]), pa.int64()),
+                           pa.array(ties[1], pa.int64())], schema=schema)]
+        for own, at, copies in ((ids, i, members.column("copies").to_numpy()[j]),
+                                (other, j[alone], queries.column("copies").to_numpy()[i[alone]])):
+            count = np.bincount(at, copies, len(own)).astype(np.int64)
+            some = np.flatnonzero(count)
+            parts.append(pa.table([pa.array(own[some]), pa.array(count[some]),
+                                   pa.nulls(len(some), pa.int64())], schema=schema))
+        return pa.concat_tables(parts)
 
     # New names for the queries' columns, since both sides come from one table.
     visits = coded.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
+                          F.col("copies").alias("copies"), F.col("list").alias("home"),
                           F.explode("visits").alias("list"))
     sizes = (coded.groupBy("list").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("m"))
              .join(visits.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("q")),
                    "list"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    members = (coded.drop("visits").join(sizes, "list").withColumn("m", own("m"))
+    members = (coded.join(sizes, "list").withColumn("m", own("m"))
                .withColumn("q", every("q")))
     queries = visits.join(sizes, "list").withColumn("q", own("q")).withColumn("m", every("m"))
     keys = ["list", "m", "q"]

@@ -282,6 +282,22 @@ def test_vector_links_match_all_cosines(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(vectors), len(rows)))
 
 
+def test_vector_links_across_many_lists(spark, monkeypatch):
+    """Neighbours on either side of a border between lists count once for each of them."""
+    monkeypatch.setattr(vector_links, "LIST_LENGTH", 40)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(250, 24))
+    vectors = np.repeat(base, 4, axis=0) + rng.normal(size=(1000, 24)) * 0.25
+    vectors = np.vstack([vectors, vectors[:30]]).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    got = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    got = {r["vec_id"]: r["n_links"] for r in got.collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert links.sum() > 1000
+    assert [got[i] for i in range(len(vectors))] == links.tolist()
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary_file, scratch):
     none = _documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
