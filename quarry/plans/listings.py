@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalise
-from quarry.operators import approx, ordered, profile, relational
+from quarry.operators import approx, intervals, ordered, profile, relational
 from quarry.plans.report import note
 from quarry.plans.sql_parts import correlation_sql, describe_sql, exact_bin_sql
 from quarry.sources.csv import read_csv
@@ -180,6 +180,39 @@ def _mean_changes(points: DataFrame, figure: str) -> DataFrame:
     return totals.select(F.timestamp_micros("at").alias("at"), mean.alias(figure))
 
 
+def listing_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing beside those on the market in its town at the same time, to see how many undercut it.
+
+    A listing is on the market from its first to its last version; town, price and size are the latest.
+    Listings without a price or size above 0 are left out, as rivals too. Rows: listing_id, town,
+    price_per_sqft, n_rivals, n_cheaper and price_ratio (own price over the rivals' mean, null without
+    rivals).
+    """
+    latest = F.max_by(F.struct("location", "price", "size_sqft"), "updated_at")
+    current = _listings(spark, tables_dir).groupBy("listing_id").agg(
+        F.min("updated_at").alias("listed_at"), F.max("updated_at").alias("last_at"), latest.alias("latest"))
+    priced = current.where("latest.price > 0 and latest.size_sqft > 0").select(
+        "listing_id", normalise("latest.location").alias("town"), "listed_at", "last_at",
+        (F.col("latest.price") / F.col("latest.size_sqft")).alias("price_per_sqft"))
+    compared = intervals.compare_overlapping(priced, "town", "listed_at", "last_at", "price_per_sqft")
+    return compared.select("listing_id", "town", "price_per_sqft", F.col("n_others").alias("n_rivals"),
+                           F.col("n_lower").alias("n_cheaper"),
+                           (F.col("price_per_sqft") / F.col("mean_others")).alias("price_ratio"))
+
+
+LISTING_RIVALS_SQL = """
+WITH l AS (SELECT listing_id, min(updated_at) AS a, max(updated_at) AS b,
+                  arg_max({'town': lower(trim(location)), 'price': price, 'size': size_sqft}, updated_at) AS v
+           FROM listings GROUP BY listing_id),
+p AS (SELECT listing_id, a, b, v.town AS town, v.price / v.size AS pps FROM l
+      WHERE v.price > 0 AND v.size > 0)
+SELECT x.listing_id, x.town, x.pps AS price_per_sqft, count(y.listing_id) AS n_rivals,
+       count(*) FILTER (y.pps < x.pps) AS n_cheaper, x.pps / avg(y.pps) AS price_ratio
+FROM p x LEFT JOIN p y ON x.town = y.town AND x.listing_id <> y.listing_id AND x.a <= y.b AND y.a <= x.b
+GROUP BY x.listing_id, x.town, x.pps
+"""
+
+
 def listing_market_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every asking price beside the market figures known at that moment.
 

@@ -69,6 +69,16 @@ def click_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.user_sessions_result(spark, folders)
 
 
+def click_channel_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products looked at in one channel and within a day again in another, to see which channels feed
+    which: click_id, user_name, product, from_channel, to_channel, previous_at, switched_at."""
+    source = table_glob(tables_dir, "clickstream")
+    folders = _folders(spark, "channel_switches", source)
+    _run(jobs.start_channel_switches(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
+    return jobs.channel_switches_result(spark, folders)
+
+
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over streamed lines: word, n."""
     source = table_glob(tables_dir, "passages")
@@ -139,6 +149,16 @@ SELECT user_name, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS sess
 FROM s GROUP BY user_name, session_no
 """
 
+CLICK_CHANNEL_SWITCHES_SQL = """
+WITH c AS (SELECT DISTINCT click_id, user_name, product, channel, ts FROM clickstream
+           WHERE product IS NOT NULL AND channel IS NOT NULL)
+SELECT a.click_id, a.user_name, a.product, arg_max(b.channel, (b.ts, b.click_id)) AS from_channel,
+       a.channel AS to_channel, max(b.ts) AS previous_at, a.ts AS switched_at
+FROM c a JOIN c b ON a.user_name = b.user_name AND a.product = b.product AND a.channel <> b.channel
+                 AND b.ts < a.ts AND b.ts >= a.ts - INTERVAL 24 HOUR
+GROUP BY a.click_id, a.user_name, a.product, a.channel, a.ts
+"""
+
 WORD_COUNT_STREAM_SQL = """
 SELECT word, count(*) AS n
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM passages)

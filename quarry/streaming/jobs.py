@@ -195,6 +195,61 @@ def user_sessions_result(spark: SparkSession, folders: StreamFolders) -> DataFra
         _session_end("session_window").alias("session_end"), F.col("count").alias("n_clicks")))
 
 
+# ---------------------------------------------------------------- switches between channels
+
+SWITCH_COLUMNS = ["click_id", "user_name", "product", "from_channel", "to_channel", "previous_at",
+                  "switched_at"]
+
+
+def start_channel_switches(spark: SparkSession, source: str, folders: StreamFolders,
+                           available_now: bool = True, max_files_per_trigger: int | None = None
+                           ) -> StreamingQuery:
+    """Clicks on a product that the same user clicked in another channel up to 24 hours earlier.
+
+    The click log is joined with itself, and of all earlier clicks the latest is kept. A switch is
+    emitted once the watermark passes it, when no late click can come between any more. Clicks leave the
+    join's state a day after the watermark. Pairs are formed only within one user's clicks on one product
+    in one day.
+    """
+    def clicks(names: dict[str, str]) -> DataFrame:
+        rows = _late_tolerant_clicks(spark, source, max_files_per_trigger)
+        return (rows.where("product is not null and channel is not null")
+                .select(*[F.col(c).alias(n) for c, n in names.items()]))
+
+    later = clicks({"click_id": "click_id", "user_name": "user_name", "product": "product",
+                    "channel": "to_channel", "ts": "switched_at"})
+    earlier = clicks({"click_id": "_id", "user_name": "_user", "product": "_product",
+                      "channel": "_channel", "ts": "_ts"})
+    pairs = later.join(earlier, F.expr("""
+        user_name = _user and product = _product and to_channel <> _channel
+        and _ts < switched_at and _ts >= switched_at - interval 24 hours"""))
+    # As a number, the earlier time carries no watermark of its own into the aggregate.
+    previous = F.struct(F.unix_micros("_ts").alias("micros"), F.col("_id").alias("id"),
+                        F.col("_channel").alias("channel"))
+    switches = (pairs.select("click_id", "user_name", "product", "to_channel", "switched_at",
+                             previous.alias("previous"))
+                .groupBy("click_id", "user_name", "product", "to_channel", "switched_at")
+                .agg(F.max("previous").alias("previous")))
+    writer = (_switch_rows(switches, "previous").writeStream.format("parquet").outputMode("append")
+              .option("path", folders.output))
+    return _start(writer, folders, available_now, "channel_switches")
+
+
+def _switch_rows(switches: DataFrame, previous: str) -> DataFrame:
+    return switches.withColumns({"from_channel": F.col(f"{previous}.channel"),
+                                 "previous_at": F.timestamp_micros(f"{previous}.micros")}
+                                ).select(*SWITCH_COLUMNS)
+
+
+def channel_switches_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Emitted switches plus those that the watermark had not passed when the input ended."""
+    emitted = spark.read.schema(
+        "click_id bigint, user_name string, product string, from_channel string, to_channel string, "
+        "previous_at timestamp, switched_at timestamp").parquet(folders.output)
+    held = open_state(spark, folders.checkpoint, "stateStoreSave")
+    return emitted if held is None else emitted.unionByName(_switch_rows(held, "max"))
+
+
 # ---------------------------------------------------------------- keyed upserts
 
 def _arrival_first(df: DataFrame) -> list[Column]:
