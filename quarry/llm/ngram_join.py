@@ -30,6 +30,9 @@ FREQUENCY_BITS = 18
 _SLICES = 64
 # Bits of the set signature that bounds the difference of two sets from below.
 _SIGNATURE_WORDS = 8
+# Sets of at least this size fill those bits. Their signature has the same length but counts the n-grams in
+# 64 fixed ranges of codes, as a suffix filter does on either side of its pivots.
+LONG_SET = 1000
 # Members of an n-gram's list that one task compares with each other.
 LIST_BLOCK = 4096
 
@@ -115,7 +118,9 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 keys.append(spread.sum(dtype=np.uint64).tobytes()
                             + mix(spread).sum(dtype=np.uint64).tobytes() + size.to_bytes(8, "big"))
                 prefixes.append(grams[first].view(np.int64))
-                signatures.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                ranges = np.bincount((spread >> np.uint64(58)).astype(np.int64), minlength=64)
+                signatures.append((ranges if size >= LONG_SET else np.packbits(bits.astype(np.uint8)))
+                                  .astype(np.uint8).tobytes())
             offsets = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -149,7 +154,13 @@ class _Members:
         good = ((100 * np.minimum(x, y) >= self.percent * np.maximum(x, y))
                 & (x + y - 2 * shared <= apart))
         differ = np.bitwise_count(self.signature[a] ^ self.signature[b]).sum(axis=-1, dtype=np.int64)
-        return good & (differ <= apart)
+        good &= (differ <= apart) | (np.maximum(x, y) >= LONG_SET)
+        far = np.flatnonzero(good & (np.minimum(x, y) >= LONG_SET))
+        if len(far):
+            counts = self.signature.view(np.uint8)
+            more = counts[np.broadcast_to(a, good.shape)[far]] - counts[b[far]]  # modulo 256
+            good[far] = np.minimum(more, -more).sum(axis=1, dtype=np.int64) <= apart[far]
+        return good
 
     def pairs(self, forest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Likely pairs of each list, or a spanning forest of them."""
@@ -207,12 +218,12 @@ def _candidates(lists: DataFrame, percent: int, forest: bool) -> DataFrame:
 def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, counted on the whole texts.
 
-    Only texts that are in a pair are shuffled and kept beside the table. ``pairs`` is a stored table.
+    Only texts that are in a pair are shuffled, once for each of their pairs. ``pairs`` is a stored table.
     """
-    paired = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = stored(documents.select(F.col("doc_id").cast("long").alias("id"),
-                                    F.col("text").cast("binary").alias("text"))
-                   .join(paired, "id").dropDuplicates(["id"]), "ngram-texts")
+    sides = sent_if_small(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"),
+                             F.col("text").cast("binary").alias("text")).join(sides, "id")
+    side = lambda name: F.first(F.when(F.col("id") == F.col(name), F.col("text")), ignorenulls=True)
 
     def run(batches):
         for batch in batches:
@@ -221,9 +232,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
                     for x, y in zip(_sets(batch, 2, n), _sets(batch, 3, n))]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    checked = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-               .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+    checked = (texts.groupBy("a", "b").agg(side("a").alias("text_a"), side("b").alias("text_b"))
+               .mapInArrow(run, "a long, b long"))
     return stored(checked, "ngram-links")
 
 

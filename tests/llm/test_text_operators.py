@@ -282,6 +282,24 @@ def test_vector_links_match_all_cosines(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(vectors), len(rows)))
 
 
+def test_long_near_copies_are_linked(spark):
+    """Sets on both sides of the size at which signatures change, near enough and not."""
+    rng = random.Random(6)
+    texts = []
+    for length, changes in ((1001, 6), (1001, 60), (4000, 60), (4000, 300)):
+        words = [str(rng.randrange(10 ** 6)) for _ in range(length)]
+        other = words[:-4]
+        for at in rng.sample(range(len(other)), changes):
+            other[at] = "changed"
+        texts += [" ".join(words), " ".join(other)]
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    got = {r["doc_id"]: r["component_id"] for r in
+           ngram_join.similar_groups(_documents(spark, texts), n=3, percent=90).collect()}
+    near = [100 * len(x & y) >= 90 * len(x | y) for x, y in zip(sets[::2], sets[1::2])]
+    assert near == [True, False, True, False]
+    assert got == {i: i - 1 if i % 2 and near[i // 2] else i for i in range(len(texts))}
+
+
 def test_vector_links_across_many_lists(spark, monkeypatch):
     """Neighbours on either side of a border between lists count once for each of them."""
     monkeypatch.setattr(vector_links, "LIST_LENGTH", 40)
