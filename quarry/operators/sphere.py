@@ -1,4 +1,4 @@
-"""Nearest neighbours on a sphere.
+"""Nearest neighbours and groups of near places on a sphere.
 
 Places are points in space, so nothing special happens at the poles or the 180th meridian. Space is cut
 into cubes. Whatever lies within a cube's width of a place is in the 27 cubes around it, so a neighbour
@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.linked import least_reachable
 from quarry.sources.tables import written
 
 EARTH_RADIUS_KM = 6371.0
@@ -98,3 +99,76 @@ def nearest_places(places: DataFrame, id_col: str, latitude: str, longitude: str
     return (places.select(*place, F.col(id_col).alias("own")).join(known, ["lat", "lon"])
             .select(F.col("own").alias(id_col), F.least("other", beside).alias("nearest"),
                     F.col("km").alias("distance_km")))
+
+
+# Boxes this much narrower follow when those of one width leave it open whether two cubes are linked.
+_NARROWER = 4
+# Two places in one of the last boxes are less than half a millimetre apart.
+_LAST_BOX_KM = 2.5e-7
+
+
+def _boxes(points: DataFrame, width: float, *groups: str) -> DataFrame:
+    """What lies in each cube of a width: the least id, the number of ids, the extent and one place."""
+    extent = [f(F.col(f"point.{c}")).alias(f"{n}_{c}") for c in "xyz" for n, f in (("low", F.min), ("high", F.max))]
+    return (points.groupBy(*groups, _cell("point", width).alias("cell"))
+            .agg(F.min("id").alias("id"), F.count("*").alias("n"), F.min("point").alias("point"), *extent))
+
+
+def _square(differences: list[Column]) -> Column:
+    return sum(d * d for d in differences)
+
+
+def places_within_reach(places: DataFrame, id_col: str, latitude: str, longitude: str,
+                        leg_km: float) -> DataFrame:
+    """Groups of places that can be reached from one another in legs of at most ``leg_km``.
+
+    Ids are distinct whole numbers. Returns ``id_col``, group (the least id of the group) and n_places. A
+    distance within a millimetre of ``leg_km`` may count either way.
+
+    All places in a cube whose diagonal is one leg are linked, so only cubes have to be linked with each
+    other, and there are no more of them than fit on the sphere. Two cubes are linked if one place in each
+    is near enough, and not if their contents lie too far apart. Where neither is sure, both are cut into
+    smaller boxes, of which only those near enough to matter are compared. No dense region is paired off.
+    """
+    reach = 2 * math.sin(min(leg_km / EARTH_RADIUS_KM, math.pi) / 2)
+    width = reach / math.sqrt(3.0001)
+    points = written(places.select(F.col(id_col).alias("id"), F.struct(
+        *[c.alias(n) for n, c in zip("xyz", on_sphere(F.col(latitude), F.col(longitude)))]).alias("point")),
+        "places")
+    cubes = written(_boxes(points, width), "cubes")
+    side = lambda boxes, name: boxes.select(F.struct(*boxes.columns).alias(name))
+    # A leg spans up to two cubes' borders. Of two opposite directions one is enough.
+    around = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip("xyz", offset)])
+                                 for offset in itertools.product(range(-2, 3), repeat=3)
+                                 if offset > (0, 0, 0)]))
+    beside = F.struct(*[F.col(f"a.cell.{c}") + F.col(f"offset.{o}")
+                        for c, o in zip(cubes.schema["cell"].dataType.names, "xyz")])
+    pairs = (side(cubes, "a").select("a", around.alias("offset")).withColumn("beside", beside)
+             .join(side(cubes, "b"), F.col("beside") == F.col("b.cell"))
+             .select(F.col("a.id").alias("one"), F.col("b.id").alias("other"), "a", "b"))
+    apart = _square([F.col(f"a.point.{c}") - F.col(f"b.point.{c}") for c in "xyz"])
+    gap = _square([F.greatest(F.col(f"a.low_{c}") - F.col(f"b.high_{c}"),
+                              F.col(f"b.low_{c}") - F.col(f"a.high_{c}"), F.lit(0.0)) for c in "xyz"])
+    links = []
+    while True:
+        judged = written(pairs.where(gap <= reach ** 2).select(
+            "one", "other", F.col("a.cell").alias("a"), F.col("b.cell").alias("b"),
+            (apart <= reach ** 2).alias("near")), "box-pairs")
+        links.append(judged.where("near").select("one", "other").distinct())
+        unsure = judged.join(links[-1], ["one", "other"], "left_anti").drop("near")
+        if width * EARTH_RADIUS_KM < _LAST_BOX_KM or unsure.isEmpty():
+            break
+        within = unsure.select(F.col("a").alias("outer")).union(unsure.select("b")).distinct()
+        inner = _boxes(points.withColumn("outer", _cell("point", width)).join(within, "outer", "left_semi"),
+                       width / _NARROWER, "outer")
+        pairs = (unsure.withColumnsRenamed({"a": "in_a", "b": "in_b"})
+                 .join(side(inner, "a"), F.col("in_a") == F.col("a.outer"))
+                 .join(side(inner, "b"), F.col("in_b") == F.col("b.outer")).select("one", "other", "a", "b"))
+        width /= _NARROWER
+    groups = cubes.select("cell", "id", "n").join(
+        least_reachable(functools.reduce(DataFrame.union, links)), "id", "left").select(
+        "cell", "n", F.coalesce("least", "id").alias("group"))
+    sizes = groups.groupBy("group").agg(F.sum("n").alias("n_places"))
+    return (points.select(F.col("id").alias(id_col), _cell("point", reach / math.sqrt(3.0001)).alias("cell"))
+            .join(groups.select("cell", "group").join(sizes, "group"), "cell")
+            .select(id_col, "group", "n_places"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.operators.relational import latest_per_key
-from quarry.operators.sphere import nearest_places
+from quarry.operators.sphere import nearest_places, places_within_reach
 from quarry.plans.report import preview
 from quarry.session import fresh_tag, work_path
 from quarry.sources.tables import load_table
@@ -17,6 +17,8 @@ from quarry.sources.tables import load_table
 AIRPORT_FIELDS = 12
 # 1-based positions among the 12 fields.
 COUNTRY_FIELD, LATITUDE_FIELD, LONGITUDE_FIELD = 4, 7, 8
+# The longest leg of a small aircraft.
+LEG_KM = 500.0
 
 
 def airport_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +89,14 @@ def airport_nearest_neighbour(spark: SparkSession, tables_dir: str) -> DataFrame
             .withColumnRenamed("nearest", "nearest_number"))
 
 
+def airport_hop_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports that a small aircraft can reach from one another in short legs, to plan ferry flights:
+    airport_number, group_number (the smallest number in its group) and n_airports of the group."""
+    places = airport_places(load_table(spark, tables_dir, "airport_lines"))
+    return (places_within_reach(places, "airport_number", "latitude", "longitude", LEG_KM)
+            .withColumnsRenamed({"group": "group_number", "n_places": "n_airports"}))
+
+
 # Reference SQL (DuckDB) of the naive field split.
 
 AIRPORT_FIELDS_SQL = """
