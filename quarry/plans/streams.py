@@ -79,6 +79,16 @@ def click_channel_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.channel_switches_result(spark, folders)
 
 
+def click_category_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When users left a product category for a week or more and when they came back, to time reminders:
+    user_name, category, left_at, returned_at (null while they stay away)."""
+    source = table_glob(tables_dir, "clickstream")
+    folders = _folders(spark, "category_returns", source)
+    _run(jobs.start_category_returns(spark, source, folders,
+         max_files_per_trigger=FILES_PER_BATCH))
+    return jobs.category_returns_result(spark, folders)
+
+
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over streamed lines: word, n."""
     source = table_glob(tables_dir, "passages")
@@ -159,6 +169,14 @@ FROM c a JOIN c b ON a.user_name = b.user_name AND a.product = b.product AND a.c
 GROUP BY a.click_id, a.user_name, a.product, a.channel, a.ts
 """
 
+CLICK_CATEGORY_RETURNS_SQL = """
+SELECT user_name, category, ts AS left_at, next_ts AS returned_at
+FROM (SELECT user_name, category, ts,
+             lead(ts) OVER (PARTITION BY user_name, category ORDER BY ts, click_id) AS next_ts
+      FROM (SELECT DISTINCT click_id, user_name, category, ts FROM clickstream WHERE category IS NOT NULL))
+WHERE coalesce(next_ts, (SELECT max(ts) FROM clickstream)) >= ts + INTERVAL 7 DAY
+"""
+
 WORD_COUNT_STREAM_SQL = """
 SELECT word, count(*) AS n
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM passages)

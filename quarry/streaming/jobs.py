@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -195,6 +195,57 @@ def user_sessions_result(spark: SparkSession, folders: StreamFolders) -> DataFra
         _session_end("session_window").alias("session_end"), F.col("count").alias("n_clicks")))
 
 
+# ---------------------------------------------------------------- leaving a category and coming back
+
+AWAY = "7 days"
+# As with the sessions above: a click exactly seven days after the last one is a return.
+AWAY_GAP = "604799999999 microseconds"
+
+
+def start_category_returns(spark: SparkSession, source: str, folders: StreamFolders,
+                           available_now: bool = True, max_files_per_trigger: int | None = None
+                           ) -> StreamingQuery:
+    """Per user and category, stays: clicks that follow each other within seven days.
+
+    A stay is emitted, and so its end reported as a leaving, once the watermark is seven days past its last
+    click and no late click can prolong it. State holds one row for each open stay, not its clicks. Clicks
+    without a category are kept as stays too, since they tell how far the log has come.
+    """
+    clicks = _late_tolerant_clicks(spark, source, max_files_per_trigger)
+    stays = clicks.groupBy(F.session_window("ts", AWAY_GAP).alias("stay"), "user_name", "category").agg(
+        F.count(F.lit(1)).alias("n_clicks"))
+    out = stays.select("user_name", "category", F.col("stay.start").alias("came_at"),
+                       _last_click("stay").alias("left_at"))
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", folders.output)
+    return _start(writer, folders, available_now, "category_returns")
+
+
+def _last_click(window: str) -> Column:
+    return F.col(f"{window}.end") - F.expr(f"interval {AWAY_GAP}")
+
+
+def category_returns_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Every leaving so far, with the time of the return if there was one.
+
+    The click that begins an open stay is the return from the stay before, and is shown as soon as it has
+    been read. The last stay counts as left once the log has gone on for seven days.
+    """
+    stays = spark.read.schema("user_name string, category string, came_at timestamp, left_at timestamp"
+                              ).parquet(folders.output)
+    held = open_state(spark, folders.checkpoint, "sessionWindowStateStoreSaveExec")
+    if held is not None:
+        stays = stays.unionByName(held.select(
+            "user_name", "category", F.col("session_window.start").alias("came_at"),
+            _last_click("session_window").alias("left_at")))
+    latest = stays.agg(F.max("left_at").alias("latest")).select("latest").scalar()
+    # One row for each stay of at least a week apart, so a user's part is small.
+    following = F.lead("came_at").over(Window.partitionBy("user_name", "category").orderBy("came_at"))
+    return (stays.where("category is not null").withColumn("returned_at", following)
+            .where(F.col("returned_at").isNotNull()
+                   | (F.col("left_at") + F.expr(f"interval {AWAY}") <= latest))
+            .select("user_name", "category", "left_at", "returned_at"))
+
+
 # ---------------------------------------------------------------- switches between channels
 
 SWITCH_COLUMNS = ["click_id", "user_name", "product", "from_channel", "to_channel", "previous_at",

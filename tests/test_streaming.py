@@ -124,6 +124,7 @@ def _kept_clicks(tables: str, folder: str) -> str:
      streams.CLICK_HOURLY_CHANNEL_WINDOWS_SQL),
     (jobs.start_user_sessions, jobs.user_sessions_result, streams.CLICK_USER_SESSIONS_SQL),
     (jobs.start_channel_switches, jobs.channel_switches_result, streams.CLICK_CHANNEL_SWITCHES_SQL),
+    (jobs.start_category_returns, jobs.category_returns_result, streams.CLICK_CATEGORY_RETURNS_SQL),
 ])
 def test_restarted_event_time_jobs(spark, tables, scratch, start, result, sql):
     got = _run_in_two_phases(spark, os.path.join(tables, "clickstream.parquet"), scratch, start,
