@@ -17,7 +17,7 @@ from quarry.streaming.sources import table_glob
 
 # Version of the jobs' state and output layout. A checkpoint only resumes a query with the same
 # stateful operators, so a change to them takes a new version, and with it new folders.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 # Files taken in by one micro-batch. A failed job starts again at its last committed batch.
 FILES_PER_BATCH = 256

@@ -248,8 +248,11 @@ def category_returns_result(spark: SparkSession, folders: StreamFolders) -> Data
 
 # ---------------------------------------------------------------- switches between channels
 
-SWITCH_COLUMNS = ["click_id", "user_name", "product", "from_channel", "to_channel", "previous_at",
-                  "switched_at"]
+LATENESS_MICROS = 4 * 86_400_000_000
+SWITCH_MICROS = 86_400_000_000
+_CLICK = "user_name string, product string, click_id bigint, channel string, at bigint"
+_SWITCH_ROWS = (f"{_CLICK}, previous struct<at: bigint, click_id: bigint, channel: string>, pending boolean, "
+                f"{BATCH} bigint, kind string")
 
 
 def start_channel_switches(spark: SparkSession, source: str, folders: StreamFolders,
@@ -257,48 +260,68 @@ def start_channel_switches(spark: SparkSession, source: str, folders: StreamFold
                            ) -> StreamingQuery:
     """Clicks on a product that the same user clicked in another channel up to 24 hours earlier.
 
-    The click log is joined with itself, and of all earlier clicks the latest is kept. A switch is
-    emitted once the watermark passes it, when no late click can come between any more. Clicks leave the
-    join's state a day after the watermark. Pairs are formed only within one user's clicks on one product
-    in one day.
+    Every batch is put together with the clicks kept from the batch before, and each user's clicks on a
+    product are gone through once in order of time. A switch is final, and is written as such, once it is
+    four days older than the latest click, when no late click can come between any more. Kept for the next
+    batch are the clicks of these four days and the day before. A batch writes to a folder of its own, which
+    a repeated batch writes anew, so nothing is emitted twice.
     """
-    def clicks(names: dict[str, str]) -> DataFrame:
-        rows = _late_tolerant_clicks(spark, source, max_files_per_trigger)
-        return (rows.where("product is not null and channel is not null")
-                .select(*[F.col(c).alias(n) for c, n in names.items()]))
-
-    later = clicks({"click_id": "click_id", "user_name": "user_name", "product": "product",
-                    "channel": "to_channel", "ts": "switched_at"})
-    earlier = clicks({"click_id": "_id", "user_name": "_user", "product": "_product",
-                      "channel": "_channel", "ts": "_ts"})
-    pairs = later.join(earlier, F.expr("""
-        user_name = _user and product = _product and to_channel <> _channel
-        and _ts < switched_at and _ts >= switched_at - interval 24 hours"""))
-    # As a number, the earlier time carries no watermark of its own into the aggregate.
-    previous = F.struct(F.unix_micros("_ts").alias("micros"), F.col("_id").alias("id"),
-                        F.col("_channel").alias("channel"))
-    switches = (pairs.select("click_id", "user_name", "product", "to_channel", "switched_at",
-                             previous.alias("previous"))
-                .groupBy("click_id", "user_name", "product", "to_channel", "switched_at")
-                .agg(F.max("previous").alias("previous")))
-    writer = (_switch_rows(switches, "previous").writeStream.format("parquet").outputMode("append")
-              .option("path", folders.output))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        clicks = (batch.withColumn("at", F.unix_micros("ts"))
+                  .where("user_name is not null and product is not null and channel is not null "
+                         "and at is not null"))
+        latest, passed = clicks.agg(F.max("at")).first()[0], None
+        if batch_id:
+            kept = (batch.sparkSession.read.schema(_SWITCH_ROWS)
+                    .parquet(f"{folders.output}/{BATCH}={batch_id - 1}").where("kind = 'kept'"))
+            before = kept.agg(F.max("at")).first()[0]
+            if before is not None:
+                passed = before - LATENESS_MICROS
+                latest = max(before, latest or before)
+                clicks = clicks.where(F.col("at") >= passed)
+            clicks = clicks.unionByName(kept, allowMissingColumns=True)
+        final = (latest or 0) - LATENESS_MICROS
+        found = _with_previous(clicks.select("user_name", "product", "click_id", "channel", "at"))
+        due = F.col("previous").isNotNull() & (F.lit(True) if passed is None else F.col("at") >= passed)
+        kinds = F.array_compact(F.array(
+            F.when(due & (F.col("at") < final), "final"),
+            F.when(F.col("at") >= final - SWITCH_MICROS, "kept")))
+        (found.withColumns({"pending": due & (F.col("at") >= final), "kind": F.explode(kinds)})
+         .write.mode("overwrite").partitionBy("kind").parquet(f"{folders.output}/{BATCH}={batch_id}"))
+
+    clicks = read_stream(spark, source, schemas.CLICKS, max_files_per_trigger)
+    writer = clicks.writeStream.outputMode("append").foreachBatch(merge)
     return _start(writer, folders, available_now, "channel_switches")
 
 
-def _switch_rows(switches: DataFrame, previous: str) -> DataFrame:
-    return switches.withColumns({"from_channel": F.col(f"{previous}.channel"),
-                                 "previous_at": F.timestamp_micros(f"{previous}.micros")}
-                                ).select(*SWITCH_COLUMNS)
+def _with_previous(clicks: DataFrame) -> DataFrame:
+    """Each click once, with ``previous``: the latest earlier click in another channel, within 24 hours."""
+    same = Window.partitionBy("user_name", "product")
+    in_order = same.orderBy("at", "click_id")
+    # Copies of a click are equal, so they meet where the windows need them.
+    rows = clicks.repartition("user_name", "product").dropDuplicates(["user_name", "product", "click_id"])
+    rows = rows.withColumn("_before", F.lag(F.struct("at", "click_id", "channel")).over(in_order))
+    switched = F.when(F.col("_before.channel") != F.col("channel"), F.col("_before"))
+    rows = rows.withColumn("_other", F.last(switched, ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The last click of an earlier moment, or else the last one before it in another channel than its own.
+    rows = rows.withColumn("_last", F.max(F.struct("at", "click_id", "channel", "_other")).over(
+        same.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)))
+    previous = F.when(F.col("_last.channel") != F.col("channel"),
+                      F.struct("_last.at", "_last.click_id", "_last.channel")).otherwise(F.col("_last._other"))
+    near = F.when(F.col("at") - previous["at"] <= SWITCH_MICROS, previous)
+    return rows.withColumn("previous", near).drop("_before", "_other", "_last")
 
 
 def channel_switches_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Emitted switches plus those that the watermark had not passed when the input ended."""
-    emitted = spark.read.schema(
-        "click_id bigint, user_name string, product string, from_channel string, to_channel string, "
-        "previous_at timestamp, switched_at timestamp").parquet(folders.output)
-    held = open_state(spark, folders.checkpoint, "stateStoreSave")
-    return emitted if held is None else emitted.unionByName(_switch_rows(held, "max"))
+    """Final switches plus those that a late click could still have changed when the input ended."""
+    rows = spark.read.schema(_SWITCH_ROWS).parquet(folders.output)
+    last = rows.where("kind = 'kept'").agg(F.max(BATCH).alias("last")).select("last").scalar()
+    return rows.where((F.col("kind") == "final") | (F.col("pending") & (F.col(BATCH) == last)
+                                                    & (F.col("kind") == "kept"))).select(
+        "click_id", "user_name", "product", F.col("previous.channel").alias("from_channel"),
+        F.col("channel").alias("to_channel"), F.timestamp_micros("previous.at").alias("previous_at"),
+        F.timestamp_micros("at").alias("switched_at"))
 
 
 # ---------------------------------------------------------------- keyed upserts

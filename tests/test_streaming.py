@@ -156,3 +156,24 @@ def test_a_session_ends_after_exactly_thirty_minutes(spark, scratch):
     for prefix in ("", "late "):
         assert got[prefix + "apart"] == [(gap, 1), (gap, 1)]
         assert got[prefix + "joined"] == [(2 * gap - tick, 2)]
+
+
+def test_switches_of_equal_times_and_late_clicks(spark, scratch):
+    # Made-up clicks on one product: (hours from the start, click_id, channel), in two files.
+    start = datetime.datetime(2026, 1, 5, 8, 0, tzinfo=datetime.timezone.utc)
+    first = [(0, 1, "Web"), (0, 2, "App"), (1, 3, "App"), (1, 4, "App"), (1, 5, "Web"), (25, 6, "Shop"),
+             (50, 7, "Web"), (200, 8, "Web")]
+    late = [(0, 1, "Web"), (104, 9, "App"), (190, 10, "App"), (201, 11, "App"), (400, 12, "App")]
+    folders = jobs.StreamFolders(f"{scratch}/job")
+    for part in (first, late):
+        rows = [(i, "u", "c", "p", channel, start + datetime.timedelta(hours=h), start)
+                for h, i, channel in part]
+        (spark.createDataFrame(rows, schemas.CLICKS).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/clicks"))
+        jobs.start_channel_switches(spark, f"{scratch}/clicks", folders).awaitTermination()
+    hours = lambda t: (t.astimezone(datetime.timezone.utc) - start) / datetime.timedelta(hours=1)
+    got = {r["click_id"]: (r["from_channel"], hours(r["previous_at"])) for r in jobs.channel_switches_result(spark, folders).collect()}
+    assert got == {3: ("Web", 0), 4: ("Web", 0), 5: ("App", 0), 6: ("Web", 1), 8: ("App", 190),
+                   11: ("Web", 200)}
+    # Clicks are gone through once in each batch, not held in stores that are asked click by click.
+    assert not os.path.exists(f"{folders.checkpoint}/state")
