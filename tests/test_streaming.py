@@ -172,7 +172,8 @@ def test_switches_of_equal_times_and_late_clicks(spark, scratch):
          .write.mode("append").parquet(f"{scratch}/clicks"))
         jobs.start_channel_switches(spark, f"{scratch}/clicks", folders).awaitTermination()
     hours = lambda t: (t.astimezone(datetime.timezone.utc) - start) / datetime.timedelta(hours=1)
-    got = {r["click_id"]: (r["from_channel"], hours(r["previous_at"])) for r in jobs.channel_switches_result(spark, folders).collect()}
+    got = {r["click_id"]: (r["from_channel"], hours(r["previous_at"]))
+           for r in jobs.channel_switches_result(spark, folders).collect()}
     assert got == {3: ("Web", 0), 4: ("Web", 0), 5: ("App", 0), 6: ("Web", 1), 8: ("App", 190),
                    11: ("Web", 200)}
     # Clicks are gone through once in each batch, not held in stores that are asked click by click.
