@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import written
+
 
 def exclusive_prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
                          slices: int = 64) -> DataFrame:
@@ -62,14 +64,16 @@ def tie_aware_auc_by(df: DataFrame, group_col: str, score_col: str, positive: st
     """``tie_aware_auc`` of each group: ``group_col``, n_pos, n_neg, auc.
 
     Every group is cut into slices at its own approximate quantiles, so a large group takes many tasks.
-    Rows with a null score are ignored.
+    Rows with a null score are ignored. The counts for each score are stored, as three steps read them.
     """
-    per_score = (df.where(F.col(score_col).isNotNull())
-                 .groupBy(group_col, F.col(score_col).cast("double").alias("_score"))
-                 .agg(F.count_if(F.col(positive)).alias("_pos"), F.count_if(~F.col(positive)).alias("_neg")))
+    per_score = written(
+        df.where(F.col(score_col).isNotNull())
+        .groupBy(group_col, F.col(score_col).cast("double").alias("_score"))
+        .agg(F.count_if(F.col(positive)).alias("_pos"), F.count_if(~F.col(positive)).alias("_neg")), "scores")
     edges = per_score.groupBy(group_col).agg(F.percentile_approx(
         "_score", [i / slices for i in range(1, slices)], 1000).alias("_edges"))
-    sliced = per_score.join(edges, group_col).withColumn(
+    # Edges and offsets are a few rows a group. Left to its estimates, Spark may send the scores instead.
+    sliced = per_score.join(F.broadcast(edges), group_col).withColumn(
         "_slice", F.size(F.filter("_edges", lambda e: e <= F.col("_score")))).drop("_edges")
     before = (Window.partitionBy(group_col).orderBy("_slice")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -78,7 +82,8 @@ def tie_aware_auc_by(df: DataFrame, group_col: str, score_col: str, positive: st
     local = (Window.partitionBy(group_col, "_slice").orderBy("_score")
              .rowsBetween(Window.unboundedPreceding, -1))
     below = F.col("_offset") + F.coalesce(F.sum("_neg").over(local), F.lit(0))
-    totals = (sliced.join(offsets, [group_col, "_slice"]).withColumn("_below", below).groupBy(group_col)
+    totals = (sliced.join(F.broadcast(offsets), [group_col, "_slice"])
+              .withColumn("_below", below).groupBy(group_col)
               .agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                    F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_u")))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),

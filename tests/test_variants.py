@@ -52,6 +52,18 @@ def test_auc_by_group_counts_all_pairs(spark):
     assert len(got) == 3
 
 
+def test_auc_by_group_never_sends_the_scores_to_every_task(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS g", "hash(id) / 7 AS s", "id % 2 = 0 AS p")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # what is sent must not depend on estimated sizes
+    try:
+        plan = tie_aware_auc_by(rows, "g", "s", "p")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("BuildRight") >= 2 and "SortMergeJoin" not in plan and "BuildLeft" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_drop_test_scores_every_model(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
