@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 
+from quarry.models.variants import Variant, fit_together, held_out_margins
+from quarry.operators.ordered import tie_aware_auc_by
+
 
 def exact_auc_evaluator(label: str = "label", raw: str = "rawPrediction") -> BinaryClassificationEvaluator:
     """ROC AUC over every distinct score (``numBins=0`` disables down-sampling of the curve)."""
@@ -16,15 +21,32 @@ def exact_auc_evaluator(label: str = "label", raw: str = "rawPrediction") -> Bin
                                          metricName="areaUnderROC", numBins=0)
 
 
-def cross_validate(estimator: Estimator, grid: list, train: DataFrame, fold_col: str,
-                   folds: int, evaluator, parallelism: int = 3) -> CrossValidatorModel:
-    """Fit every grid point on all folds but one and score the held-out fold, for each fold.
+def _variant(setting: LogisticRegression, width: int, held_out: int = -1) -> Variant:
+    strength, share = setting.getRegParam(), setting.getElasticNetParam()
+    return Variant(np.ones(width, bool), strength * share, strength * (1 - share) / 2, held_out)
+
+
+def fit_setting(estimator: LogisticRegression, point: dict, blocks: DataFrame,
+                width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and coefficients, as arrays for one model, of a grid point fitted on all packed rows."""
+    return fit_together(blocks, [_variant(estimator.copy(point), width)], ddof=1)
+
+
+def cross_validate(estimator: LogisticRegression, grid: list, blocks: DataFrame, width: int,
+                   folds: int) -> list[float]:
+    """Mean ROC AUC of each grid point over the folds, each scored by a model of the other folds.
 
-    Folds come from ``fold_col`` (0..folds-1), so they do not depend on partitioning.
+    ``blocks`` are packed rows (see ``models.variants``) of ``width`` features with folds 0..folds-1. The
+    models of all points and folds are fitted together. They minimise what the estimator does, to the end,
+    so of its settings only the two penalties count. A fold that lacks a label has no AUC and is an error.
     """
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=42)
-    return cv.fit(train)
+    models = [_variant(estimator.copy(point), width, fold) for point in grid for fold in range(folds)]
+    scored = held_out_margins(blocks, models, *fit_together(blocks, models, ddof=1))
+    found = {r["model"]: r["auc"] for r in tie_aware_auc_by(scored, "model", "margin", "positive").collect()}
+    aucs = [found.get(i) for i in range(len(models))]
+    if None in aucs:
+        raise ValueError(f"fold {aucs.index(None) % folds} lacks rows of one label")
+    return np.reshape(aucs, (len(grid), folds)).mean(axis=1).tolist()
 
 
 def grid(estimator: Estimator, **values: Sequence) -> list:
