@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import threading
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,8 @@ CACHE_PARTS = 800_000
 CACHED_LENGTH = 40
 # Characters of the texts whose new parts are merged in one call.
 BATCH_CHARS = 1 << 20
+# Workers outlive their tasks. One that has encoded nothing for so long gives its encoders' memory back.
+IDLE_SECONDS = 10.0
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -100,17 +103,32 @@ class BytePairEncoder:
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """Each text's ids in order, as little-endian unsigned 32-bit integers."""
-        few, chars = [], 0
-        for text in texts:
-            few.append(text)
-            chars += len(text)
-            if chars >= BATCH_CHARS:
-                yield from self._encode_few(few)
-                few, chars = [], 0
-        yield from self._encode_few(few)
+        _release.cancel()
+        try:
+            few, chars = [], 0
+            for text in texts:
+                few.append(text)
+                chars += len(text)
+                if chars >= BATCH_CHARS:
+                    yield from self._encode_few(few)
+                    few, chars = [], 0
+            yield from self._encode_few(few)
+        finally:
+            _release_later()
 
 
 @functools.lru_cache(maxsize=4)
 def encoder(path: str) -> BytePairEncoder:
-    """One encoder for each file and worker process, so that tasks share its cache."""
+    """One encoder for each file and worker process, so that tasks that follow each other share its cache."""
     return BytePairEncoder(path)
+
+
+_release = threading.Timer(IDLE_SECONDS, encoder.cache_clear)
+
+
+def _release_later() -> None:
+    global _release
+    _release.cancel()
+    _release = threading.Timer(IDLE_SECONDS, encoder.cache_clear)
+    _release.daemon = True
+    _release.start()
