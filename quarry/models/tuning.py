@@ -38,14 +38,16 @@ def cross_validate(estimator: LogisticRegression, grid: list, blocks: DataFrame,
 
     ``blocks`` are packed rows (see ``models.variants``) of ``width`` features with folds 0..folds-1. The
     models of all points and folds are fitted together. They minimise what the estimator does, to the end,
-    so of its settings only the two penalties count. A fold that lacks a label has no AUC and is an error.
+    so of its settings only the two penalties count. As with the exact evaluator, a fold without positive rows
+    counts as 0 and one without negative rows as 1; an empty fold is an error.
     """
     models = [_variant(estimator.copy(point), width, fold) for point in grid for fold in range(folds)]
     scored = held_out_margins(blocks, models, *fit_together(blocks, models, ddof=1))
-    found = {r["model"]: r["auc"] for r in tie_aware_auc_by(scored, "model", "margin", "positive").collect()}
+    found = {r["model"]: float(r["n_pos"] > 0) if r["auc"] is None else r["auc"]
+             for r in tie_aware_auc_by(scored, "model", "margin", "positive").collect()}
     aucs = [found.get(i) for i in range(len(models))]
     if None in aucs:
-        raise ValueError(f"fold {aucs.index(None) % folds} lacks rows of one label")
+        raise ValueError(f"fold {aucs.index(None) % folds} is empty")
     return np.reshape(aucs, (len(grid), folds)).mean(axis=1).tolist()
 
 
