@@ -88,20 +88,18 @@ def _meet(state: Column, new: Column, seed: int) -> Column:
 
 
 def _settle(open_ones: DataFrame, seed: int) -> DataFrame:
-    """Let documents meet level by level; returns source, id, size and ``extra``, 0 or 1."""
+    """Let documents meet level by level; returns source, id, size and ``extra``, 0 or 1.
+
+    ``open_ones`` has source, id, size, p, the stratum that a document first meets others in, and the
+    number of ``groups`` in that stratum.
+    """
     document = "struct<id:bigint,size:double,p:double>"
     none = F.struct(F.lit(None).cast(document).alias("open"),
                     F.array().cast(f"array<{document}>").alias("done"))
     done, level = [], 0
     while True:
-        # Documents of like size meet first.
-        stratum = F.floor(F.log2("size")) if level == 0 else F.lit(0)
-        groups = (open_ones.groupBy("source", stratum.alias("stratum")).count()
-                  .withColumn("groups", F.ceil(F.col("count") / GROUP)).drop("count"))
-        met = (open_ones.withColumn("stratum", stratum).alias("o")
-               .join(groups.alias("g"), F.col("o.source").eqNullSafe(F.col("g.source"))
-                     & (F.col("o.stratum") == F.col("g.stratum")))
-               .groupBy("o.source", "o.stratum",
+        met = (open_ones
+               .groupBy("source", "stratum",
                         F.pmod(F.xxhash64("id", F.lit(seed + level)), "groups").alias("group"))
                .agg(F.max("groups").alias("groups"),
                     F.sort_array(F.collect_list(F.struct("size", "id", "p")), False).alias("docs"))
@@ -112,9 +110,19 @@ def _settle(open_ones: DataFrame, seed: int) -> DataFrame:
         met = stored(met, "mix-groups")
         done.append(met.select("source", F.inline("met.done")))
         open_ones = met.select("source", "met.open.*")
-        most = met.agg(F.max("groups")).first()[0]
-        if most is None or (level and most == 1):
+        if level and most <= GROUP:
+            break
+        # Each group leaves one document open.
+        counts = met.groupBy("source").count()
+        most = counts.agg(F.max("count")).first()[0]
+        if most is None:
             break
+        open_ones = open_ones.withColumn("stratum", F.lit(0))
+        if most <= GROUP:
+            open_ones = open_ones.withColumn("groups", F.lit(1).cast("long"))
+        else:
+            open_ones = (open_ones.alias("o").join(counts.alias("c"), F.col("o.source").eqNullSafe(
+                F.col("c.source"))).select("o.*", F.ceil(F.col("count") / GROUP).alias("groups")))
         level += 1
     drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     done.append(open_ones.withColumn("p", (drawn < F.col("p")).cast("double")))
@@ -132,10 +140,21 @@ def round_shares(shares: DataFrame, seed: int = 1) -> DataFrame:
     """
     means = shares.groupBy("source").agg(F.avg("size").alias("mean"))
     tier = F.when(F.col("size") > 2 * F.col("mean"), 0).when(2 * F.col("size") > F.col("mean"), 1)
-    tiered = stored(
+    tiered = (
         shares.alias("s").join(means.alias("m"), F.col("s.source").eqNullSafe(F.col("m.source")))
         .select("s.source", F.col("id").cast("long"), F.col("size").cast("double"),
-                F.col("p").cast("double"), tier.otherwise(2).alias("tier")), "mix-shares")
+                F.col("p").cast("double"), tier.otherwise(2).alias("tier"))
+        .withColumn("stratum", F.floor(F.log2("size"))))  # documents of like size meet first
+    # What all turns need to know of a source is joined at once: every table sent to all tasks takes
+    # some megabytes of the driver's memory, however small it is.
+    strata = (tiered.groupBy("source", "tier", "stratum")
+              .agg(F.ceil(F.count("*") / GROUP).alias("groups"), F.sum("size").alias("room"))
+              .withColumn("room", F.sum("room").over(Window.partitionBy("source", "tier"))))
+    tiered = stored(
+        tiered.alias("d").join(strata.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
+                               & (F.col("d.tier") == F.col("s.tier"))
+                               & (F.col("d.stratum") == F.col("s.stratum")))
+        .select("d.*", "groups", "room"), "mix-shares")
     done = None
     for turn in range(3):
         own = tiered.where(F.col("tier") == turn).drop("tier")
@@ -144,14 +163,12 @@ def round_shares(shares: DataFrame, seed: int = 1) -> DataFrame:
                     .select("source", (F.col("size") * F.col("p")).alias("words"))
                     .union(done.select("source", -F.col("size") * F.col("extra")))
                     .groupBy("source").agg(F.sum("words").alias("owed")))
-            room = own.groupBy("source").agg(F.sum("size").alias("room"))
-            change = (room.alias("r").join(owed.alias("o"),
-                                           F.col("r.source").eqNullSafe(F.col("o.source")))
-                      .select("r.source", (F.col("owed") / F.col("room")).alias("change")))
-            own = (own.alias("d").join(change.alias("c"),
-                                       F.col("d.source").eqNullSafe(F.col("c.source")), "left")
+            own = (own.alias("d").join(owed.alias("o"),
+                                       F.col("d.source").eqNullSafe(F.col("o.source")), "left")
                    .select("d.source", "id", "size", F.greatest(F.lit(0.0), F.least(
-                       F.lit(1.0), F.col("p") + F.coalesce("change", F.lit(0.0)))).alias("p")))
+                       F.lit(1.0), F.col("p") + F.coalesce(F.col("owed") / F.col("room"),
+                                                           F.lit(0.0)))).alias("p"),
+                       "stratum", "groups"))
         settled = _settle(own, seed)
         done = settled if done is None else done.union(settled)
     return done.select("id", "extra")

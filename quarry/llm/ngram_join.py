@@ -3,7 +3,8 @@
 A text's n-grams are put in one order for the whole corpus, rare ones first. Two sets that are
 similar enough must share an n-gram within a short prefix of that order, so only prefixes are
 joined. Pairs that meet there are filtered by their lengths, by the places of the shared n-gram and
-by a bound on how far the sets differ, and the rest are verified on the whole texts.
+by two bounds on how far the sets differ, a short one and one as fine as the sets are large. The rest
+are verified on the whole texts.
 
 Groups of copies stay cheap without losing a link between texts. Equal sets form one class. In a list
 of classes that share an n-gram, only a spanning forest of the likely pairs is verified first. After
@@ -215,15 +216,63 @@ def _candidates(lists: DataFrame, percent: int, forest: bool) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, counted on the whole texts.
+def parities(grams: np.ndarray) -> np.ndarray:
+    """For each cell of codes, whether the set holds an odd number of them; at least two cells a code.
 
-    Only texts that are in a pair are shuffled, once for each of their pairs. ``pairs`` is a stored table.
+    The number of cells is a power of two, so that the parities of a larger set can be folded.
     """
+    cells = max(64, 1 << (2 * len(grams) - 1).bit_length()) if len(grams) else 64
+    held = np.bincount((mix(grams) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(held.astype(np.uint8))
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """A number of codes that only one of two sets holds, by their parities; there may be more."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
+def _with_both(rows: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """Each pair with the ``column`` of its two ids. Only rows in a pair are shuffled, once for each."""
     sides = sent_if_small(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")))
+    side = lambda name: F.first(F.when(F.col("id") == F.col(name), F.col(column)), ignorenulls=True)
+    return (rows.join(sides, "id").groupBy("a", "b")
+            .agg(side("a").alias(f"{column}_a"), side("b").alias(f"{column}_b")))
+
+
+def _close(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets may be similar enough by their parities: no pair that is gets dropped.
+
+    Parities take a small part of the room of a text, and few pairs that are too different pass.
+    """
+    def sketch(batches):
+        for batch in batches:
+            sets = list(_sets(batch, 1, n))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s).to_bytes(8, "little") + parities(s).tobytes()
+                                            for s in sets], pa.binary())], ["id", "sketch"])
+
+    def compare(batches):
+        for batch in batches:
+            good = []
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                most = (100 - percent) * sum(int.from_bytes(s[:8], "little") for s in (x, y))
+                good.append(least_difference(*(np.frombuffer(s, np.uint8, offset=8) for s in (x, y)))
+                            <= most // (100 + percent))
+            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+
+    paired = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sketches = texts.join(paired, "id", "left_semi").mapInArrow(sketch, "id long, sketch binary")
+    return stored(_with_both(sketches, pairs, "sketch").mapInArrow(compare, "a long, b long"),
+                  "ngram-close")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, counted on the whole texts. ``pairs`` is a stored table."""
     texts = documents.select(F.col("doc_id").cast("long").alias("id"),
-                             F.col("text").cast("binary").alias("text")).join(sides, "id")
-    side = lambda name: F.first(F.when(F.col("id") == F.col(name), F.col("text")), ignorenulls=True)
+                             F.col("text").cast("binary").alias("text"))
 
     def run(batches):
         for batch in batches:
@@ -232,9 +281,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
                     for x, y in zip(_sets(batch, 2, n), _sets(batch, 3, n))]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    checked = (texts.groupBy("a", "b").agg(side("a").alias("text_a"), side("b").alias("text_b"))
-               .mapInArrow(run, "a long, b long"))
-    return stored(checked, "ngram-links")
+    checked = _with_both(texts, _close(pairs, texts, n, percent), "text")
+    return stored(checked.mapInArrow(run, "a long, b long"), "ngram-links")
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import (fingerprints, language_model, mixing, ngram_join, packing, personal_data,
-                        quality, secrets, token_counts, vector_links)
+                        quality, secrets, storage, token_counts, vector_links)
 
 SCHEMA = "doc_id long, text string, source string, score string, copies int, spans string"
 ODD = [None, "", " \t\n ", "one", "One  one\tONE", "naïve café \U0001f600 end", "x" * 5000 + " tail"]
@@ -68,6 +68,41 @@ def test_ngram_groups_match_all_pairs(spark, texts, n, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_parities_bound_the_difference_of_two_sets():
+    rng = np.random.default_rng(5)
+    for size, other in ((0, 3), (5, 5), (900, 1000), (1000, 1030), (4000, 5000)):
+        codes = rng.integers(0, 1 << 63, 3 * 5000, dtype=np.uint64)
+        for shared in (0, min(size, other) // 2, min(size, other)):
+            x, y = codes[:size], codes[size - shared:size - shared + other]
+            apart = size + other - 2 * shared
+            least = ngram_join.least_difference(ngram_join.parities(x), ngram_join.parities(y))
+            assert apart / 3 <= least <= apart
+
+
+def test_ngram_join_sends_no_texts_of_pairs_that_differ_much(spark):
+    """Long made-up texts that share their rarest part, but little else."""
+    rng = random.Random(8)
+    own = [[str(rng.randrange(10**6)) for _ in range(900)] for _ in range(3)]
+    texts = [" ".join(own[0]), " ".join(own[0][:500] + own[1][500:]), " ".join(own[0][:890] + own[2][890:])]
+    documents = _documents(spark, texts).selectExpr("doc_id id", "cast(text as binary) text")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in ngram_join._close(pairs, documents, 5, 80).collect()] == [(0, 2)]
+
+
+def test_mixing_joins_what_is_known_of_a_source_once(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(mixing, "stored", stored)
+    shares = spark.range(600).selectExpr("if(id % 3 = 0, null, string(id % 3)) source", "id",
+                                         "1 + id * id % 997 size", "0.1 + id % 8 / 10 p")
+    assert mixing.round_shares(shares).count() == 600
+    assert sum(plan.count("Join ") for plan in plans) <= 6
+
+
 def test_packing_keeps_every_token(spark, texts, vocabulary_file):
     tokenizer = Tokenizer.from_file(vocabulary_file)
     rows = packing.pack_documents(_documents(spark, [*texts, "a b <|endoftext|> c"]), vocabulary_file,
